@@ -1,0 +1,116 @@
+"""Every layer computed from the sources against empty tables, as DataFrames.
+
+``WarehouseBuild`` wires the staging, detail and mart loads in dependency
+order without writing anything except the surrogate-key buckets. Each table is
+built once and reused by everything downstream of it.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from tallyline.plans import detail, marts, staging
+from tallyline.schemas import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
+from tallyline.sources.tables import SourceTables
+
+
+class WarehouseBuild:
+    """Staging, detail and marts of one source snapshot, built from scratch."""
+
+    def __init__(self, sources: SourceTables):
+        self.sources = sources
+
+    # ------------------------------------------------------------ staging
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return staging.stage_documents(None, self.sources.order_docs(), ORDER_DOCS)
+
+    @cached_property
+    def stg_restaurants(self) -> DataFrame:
+        return staging.stage_documents(None, self.sources.restaurant_docs(), RESTAURANT_DOCS)
+
+    @cached_property
+    def stg_users(self) -> DataFrame:
+        return staging.stage_documents(None, self.sources.user_docs(), USER_DOCS)
+
+    @cached_property
+    def stg_couriers(self) -> DataFrame:
+        return staging.stage_couriers(None, self.sources.courier_feed())
+
+    @cached_property
+    def stg_deliveries(self) -> DataFrame:
+        return staging.stage_deliveries(None, self.sources.delivery_feed())
+
+    @cached_property
+    def stg_events(self) -> DataFrame:
+        return staging.stage_events(None, self.sources.bonus_outbox(), 0)
+
+    @cached_property
+    def stg_ranks(self) -> DataFrame:
+        return staging.stage_ranks(None, self.sources.bonus_ranks())
+
+    @cached_property
+    def stg_bonus_users(self) -> DataFrame:
+        return staging.stage_bonus_users(None, self.sources.bonus_users())
+
+    # ------------------------------------------------------------ detail
+    @cached_property
+    def dm_users(self) -> detail.Load:
+        return detail.load_dm_users(self.stg_users)
+
+    @cached_property
+    def dm_restaurants(self) -> detail.Load:
+        return detail.load_dm_restaurants(self.stg_restaurants)
+
+    @cached_property
+    def dm_timestamps(self) -> detail.Load:
+        return detail.load_dm_timestamps(self.stg_orders)
+
+    @cached_property
+    def dm_products(self) -> detail.Load:
+        return detail.load_dm_products(self.sources.restaurant_docs(), self.dm_restaurants.rows)
+
+    @cached_property
+    def dm_courier(self) -> detail.Load:
+        return detail.load_dm_courier(self.stg_couriers)
+
+    @cached_property
+    def dm_delivery_address(self) -> detail.Load:
+        return detail.load_dm_delivery_address(self.stg_deliveries)
+
+    @cached_property
+    def dm_delivery_ts(self) -> detail.Load:
+        return detail.load_dm_delivery_ts(self.stg_deliveries)
+
+    @cached_property
+    def latest_deliveries(self) -> DataFrame:
+        return detail.latest_deliveries(self.stg_deliveries)
+
+    @cached_property
+    def dm_deliveries(self) -> detail.Load:
+        return detail.load_dm_deliveries(self.stg_deliveries, self.dm_courier.rows, self.dm_delivery_ts.rows,
+                                         self.dm_delivery_address.rows, latest=self.latest_deliveries)
+
+    @cached_property
+    def fct_delivery(self) -> detail.Load:
+        return detail.load_fct_delivery(self.stg_deliveries, self.dm_deliveries.rows, latest=self.latest_deliveries)
+
+    @cached_property
+    def dm_orders(self) -> detail.Load:
+        return detail.load_dm_orders(self.stg_orders, self.latest_deliveries, self.dm_users.rows,
+                                     self.dm_restaurants.rows, self.dm_timestamps.rows, self.dm_deliveries.rows)
+
+    @cached_property
+    def fct_product_sales(self) -> detail.Load:
+        return detail.load_fct_product_sales(self.stg_events, self.dm_orders.rows, self.dm_products.rows)
+
+    # ------------------------------------------------------------ marts
+    @cached_property
+    def settlement(self) -> marts.Mart:
+        return marts.settlement_report(self.fct_product_sales.rows, self.dm_orders.rows, self.dm_restaurants.rows)
+
+    @cached_property
+    def payouts(self) -> marts.Mart:
+        return marts.courier_payouts(self.fct_delivery.rows, self.dm_deliveries.rows, self.dm_courier.rows)
