@@ -31,9 +31,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.timefmt import round_to_second
 from tallyline.operators.cursors import (
-    ID_CURSOR_START, OFFSET_CURSOR_START, TIME_CURSOR_START, read_settings, save_cursor,
+    ID_CURSOR_START, OFFSET_CURSOR_START, TIME_CURSOR_START, read_settings, save_cursor, settings_rows,
 )
 from tallyline.operators.merge import upsert
 from tallyline.operators.quality import RuleViolation, raise_on_violations
@@ -382,26 +381,36 @@ class WarehouseRefresh:
                                                  self._dds("dm_products"), stored)
         raise KeyError(table)
 
-    def audit(self, workflow_key: str, source_table: str, column: str) -> dict:
+    def audit(self, source_table: str, column: str) -> dict:
         """Latest change time of a staging source and the run clock, both to whole seconds."""
         value = self._stg(source_table).agg(F.max(column)).collect()[0][0]
         rounded = _round_second(value)
-        record = {"max_source_ts": rounded.strftime("%Y-%m-%d %H:%M:%S") if rounded else None,
-                  "run_ts": _round_second(self.run_ts).strftime("%Y-%m-%d %H:%M:%S")}
-        self.save_cursor(workflow_key, record, layer="dds")
-        return record
+        return {"max_source_ts": rounded.strftime("%Y-%m-%d %H:%M:%S") if rounded else None,
+                "run_ts": _round_second(self.run_ts).strftime("%Y-%m-%d %H:%M:%S")}
+
+    def save_audits(self, audits: dict[str, dict]) -> None:
+        """Store audit rows in the detail settings table, one per workflow key (a rerun overwrites)."""
+        if not audits:
+            return
+        with self._settings_lock:
+            stored = self.wh.read_or_none("dds", "srv_wf_settings")
+            self.wh.write("dds", "srv_wf_settings",
+                          upsert(stored, settings_rows(self.spark, audits), ["workflow_key"],
+                                 keep_from_target=(), id_col=None))
 
     def run_detail(self, tables: Iterable[str] | None = None) -> dict[str, DataFrame | None]:
         """Run detail loads in dependency order, each followed by its audit row."""
         wanted = detail_closure(tables) if tables is not None else [t for t, *_ in DETAIL_LOADS]
         rejects: dict[str, DataFrame | None] = {}
+        audits: dict[str, dict] = {}
         for table, wf, source_table, column in DETAIL_LOADS:
             if table not in wanted:
                 continue
             load = self.detail_load(table)
             self.wh.write("dds", table, load.rows)
             rejects[table] = load.rejects
-            self.audit(wf, source_table, column)
+            audits[wf] = self.audit(source_table, column)
+        self.save_audits(audits)
         found = [r for r in rejects.values() if r is not None]
         if found:
             union = found[0]

@@ -75,19 +75,19 @@ class Warehouse:
         return self.read(layer, table) if self.exists(layer, table) else None
 
     def write(self, layer: str, table: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version; returns its row count."""
+        """Write ``df`` as the next version; returns the version number."""
         schema = self.schema(layer, table)
         versions = self.versions(layer, table)
         v = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(layer, table)}/v{v:06d}"
         df.select(*[f"`{f.name}`" for f in schema.fields]).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+        return v
 
     def create(self, layer: str, table: str) -> int:
         """Create an empty table (a first version with no rows) if it has never been written."""
-        if self.exists(layer, table):
-            return self.read(layer, table).count()
-        return self.write(layer, table, self.spark.createDataFrame([], self.schema(layer, table)))
+        if not self.exists(layer, table):
+            self.write(layer, table, self.spark.createDataFrame([], self.schema(layer, table)))
+        return self.row_count(layer, table)
 
     def row_count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count()
