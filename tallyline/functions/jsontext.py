@@ -88,6 +88,16 @@ def value_text(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def with_value(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``, however often ``body`` uses it.
+
+    A filter pushed below a projection substitutes each use of a projected
+    column with its expression; binding the parsed JSON as a lambda argument
+    keeps it to one parse per row wherever the expression ends up.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def is_json_object(canonical: Column) -> Column:
     """True when canonical JSON text holds an object."""
     return F.startswith(canonical, F.lit("{"))

@@ -381,3 +381,46 @@ def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     return checks.summarize(named)
 
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_refresh(spark: SparkSession, source_dir: str) -> tuple[WarehouseRefresh, str]:
+    r = new_refresh(spark, source_dir)
+    return r, shared_dir(spark, "stream-checkpoint")
+
+
+def outbox_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outbox landed as a stream; restartable from its checkpoint."""
+    from tallyline.streaming.ingest import ingest_outbox
+    r, checkpoint = _stream_refresh(spark, source_dir)
+    return ingest_outbox(spark, source_dir, r.wh, checkpoint).select(*STG["bonussystem_events"].fieldNames())
+
+
+def order_document_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order snapshots landed as a stream, latest per order across micro-batches."""
+    from tallyline.streaming.ingest import ingest_order_documents
+    r, checkpoint = _stream_refresh(spark, source_dir)
+    return ingest_order_documents(spark, source_dir, r.wh, checkpoint)
+
+
+def delivery_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery records landed as a stream into content-keyed staging."""
+    from tallyline.streaming.ingest import ingest_deliveries
+    r, checkpoint = _stream_refresh(spark, source_dir)
+    return ingest_deliveries(spark, source_dir, r.wh, checkpoint).select(*STG["deliveries"].fieldNames())
+
+
+def streaming_courier_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payout mart kept current while both feeds stream in."""
+    from tallyline.streaming.marts import stream_courier_payouts
+    r, checkpoint = _stream_refresh(spark, source_dir)
+    return stream_courier_payouts(spark, source_dir, r, checkpoint).select(*CDM["courier_payouts"].fieldNames())
+
+
+def streaming_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The settlement mart kept current while order snapshots and outbox events stream in."""
+    from tallyline.streaming.marts import stream_settlement_report
+    r, checkpoint = _stream_refresh(spark, source_dir)
+    return stream_settlement_report(spark, source_dir, r, checkpoint).select(
+        *CDM["dm_settlement_report"].fieldNames())

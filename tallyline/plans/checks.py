@@ -87,12 +87,11 @@ def orphan_references(sources: SourceTables) -> DataFrame:
     items = orders.select("object_id", F.explode("object_doc.order_items").alias("item"))
     events = sources.bonus_outbox().where(F.col("event_type") == F.lit(BONUS_TRANSACTION))
     events = staging.event_reasons(events).where(F.col("reason").isNull())
-    v = F.try_parse_json(F.col("event_value"))
-    sale_orders = events.select("id", F.try_variant_get(v, "$.order_id", "string").alias("order_id"))
+    sale_orders = events.select("id", F.try_variant_get(F.col("v"), "$.order_id", "string").alias("order_id"))
     values = staging.feed_values(sources.delivery_feed(), staging.DELIVERY_NUMBERS)
     latest = latest_deliveries(values)
     couriers = staging.feed_values(sources.courier_feed()).select(
-        F.try_variant_get(F.try_parse_json(F.col("data")), "$._id", "string").alias("courier"))
+        F.try_variant_get(F.parse_json(F.col("data")), "$._id", "string").alias("courier"))
     order_ids = sources.order_docs().select("_id")
     parts = [
         orphan_rows(orders, F.col("object_id"), F.col("object_doc.user.id"), users, "_id", "order_user"),

@@ -26,7 +26,7 @@ from tallyline.functions.money import WIDE, cents, whole
 from tallyline.functions.timefmt import parse_wall_clock, round_to_second
 from tallyline.operators.merge import insert_if_absent, upsert
 from tallyline.operators.quality import rule_violations
-from tallyline.plans.staging import document_batch, event_reasons, product_payments
+from tallyline.plans.staging import SALE_LINE_NUMBERS, document_batch, event_reasons, text_fields
 from tallyline.schemas import RESTAURANT_DOCS
 
 # Every dimension row is open-ended: no history is kept, rows are overwritten in place.
@@ -127,10 +127,10 @@ def load_dm_products(restaurant_versions: DataFrame, dm_restaurants: DataFrame,
 # ---------------------------------------------------------------- delivery-service dimensions
 
 def decode_couriers(stg_couriers: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("data"))
-    return stg_couriers.select("data", "load_ts", "update_ts",
-                               F.try_variant_get(v, "$._id", "string").alias("id_courier"),
-                               F.try_variant_get(v, "$.name", "string").alias("name"))
+    parsed = stg_couriers.select("data", "load_ts", "update_ts",
+                                 text_fields(F.try_parse_json(F.col("data")), ("_id", "name")).alias("f"))
+    return parsed.select("data", "load_ts", "update_ts", F.col("f._id").alias("id_courier"),
+                         F.col("f.name").alias("name"))
 
 
 def load_dm_courier(stg_couriers: DataFrame, stored: DataFrame | None = None) -> Load:
@@ -143,20 +143,18 @@ def load_dm_courier(stg_couriers: DataFrame, stored: DataFrame | None = None) ->
     return Load(merged.select("id", "id_courier", "name", "update_ts"))
 
 
-def decode_deliveries(stg_deliveries: DataFrame) -> DataFrame:
-    """Every staged delivery value with its fields decoded; amounts as exact decimals."""
-    v = F.try_parse_json(F.col("data"))
-
-    def text(field: str) -> Column:
-        return F.try_variant_get(v, f"$.{field}", "string").alias(field)
+DELIVERY_FIELDS = ("order_id", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum")
 
-    def amount(field: str) -> Column:
-        return F.try_variant_get(v, f"$.{field}", "decimal(24,8)").alias(field)
 
-    return stg_deliveries.select(
-        "data", "load_ts", "update_ts", text("order_id"), text("delivery_id"), text("courier_id"), text("address"),
-        parse_wall_clock(F.try_variant_get(v, "$.delivery_ts", "string")).alias("delivery_ts"),
-        amount("rate"), amount("sum"), amount("tip_sum"))
+def decode_deliveries(stg_deliveries: DataFrame) -> DataFrame:
+    """Every staged delivery value with its fields decoded; amounts as exact decimals."""
+    parsed = stg_deliveries.select("data", "load_ts", "update_ts",
+                                   text_fields(F.try_parse_json(F.col("data")), DELIVERY_FIELDS).alias("f"))
+    f = F.col("f")
+    return parsed.select(
+        "data", "load_ts", "update_ts", *[f[c].alias(c) for c in ("order_id", "delivery_id", "courier_id", "address")],
+        parse_wall_clock(f["delivery_ts"]).alias("delivery_ts"),
+        *[f[c].try_cast(WIDE).alias(c) for c in ("rate", "sum", "tip_sum")])
 
 
 def latest_deliveries(stg_deliveries: DataFrame) -> DataFrame:
@@ -279,19 +277,13 @@ def sale_lines(stg_events: DataFrame) -> DataFrame:
     """
     good = event_reasons(stg_events.where(F.col("event_type") == F.lit(BONUS_TRANSACTION))).where(
         F.col("reason").isNull())
-    v = F.try_parse_json(F.col("event_value"))
     events = good.select(F.col("id").alias("event_id"), "event_ts",
-                         F.try_variant_get(v, "$.order_id", "string").alias("order_key"),
-                         product_payments(v).alias("lines"))
-    e = F.col("line")
+                         F.try_variant_get(F.col("v"), "$.order_id", "string").alias("order_key"), "lines")
     lines = events.select("event_id", "event_ts", "order_key", F.posexplode("lines").alias("pos", "line"))
-    return lines.select(
-        "event_id", "event_ts", "pos", "order_key",
-        F.try_variant_get(e, "$.product_id", "string").alias("product_key"),
-        F.try_variant_get(e, "$.price", "decimal(24,8)").alias("price"),
-        F.try_variant_get(e, "$.quantity", "decimal(24,8)").alias("quantity"),
-        F.try_variant_get(e, "$.bonus_payment", "decimal(24,8)").alias("bonus_payment"),
-        F.try_variant_get(e, "$.bonus_grant", "decimal(24,8)").alias("bonus_grant"))
+    f = text_fields(F.col("line"), ("product_id",) + SALE_LINE_NUMBERS)
+    lines = lines.select("event_id", "event_ts", "pos", "order_key", f.alias("f"))
+    return lines.select("event_id", "event_ts", "pos", "order_key", F.col("f.product_id").alias("product_key"),
+                        *[F.col(f"f.{c}").try_cast(WIDE).alias(c) for c in SALE_LINE_NUMBERS])
 
 
 def load_fct_product_sales(stg_events: DataFrame, dm_orders: DataFrame, dm_products: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.functions.jsontext import document_text, is_json_object, value_text
+from tallyline.functions.jsontext import document_text, is_json_object, with_value
 from tallyline.operators.merge import append_with_identity, content_upsert, guarded_upsert, land_documents, upsert
 from tallyline.operators.quality import rule_violations
 
@@ -53,42 +53,65 @@ def staged_document_view(staged: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- delivery-service feeds
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """Feed records with their canonical text: ``fetch_ts, body, data``; ``data`` is NULL if the body is not JSON."""
-    return feed.select("fetch_ts", "body", value_text(F.col("body")).alias("data"))
+def decode_feed(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Feed records with their canonical text ``data`` and quarantine ``reason``, parsing each body once.
 
+    ``data`` is NULL when the body is not one valid JSON value. ``reason`` is
+    NULL for records that can be staged, otherwise ``invalid_json``,
+    ``not_object`` or ``bad_number`` (a listed numeric field that is neither a
+    JSON number nor a string holding one).
+    """
+    def check(v: Column) -> Column:
+        data = F.to_json(v)
+        reason = (F.when(v.isNull(), F.lit("invalid_json"))
+                  .when(~is_json_object(data), F.lit("not_object")))
+        if numbers:
+            reason = reason.when(any_bad_number(v, numbers), F.lit("bad_number"))
+        return F.struct(data.alias("data"), reason.alias("reason"))
 
-def _bad_number(value: Column, field: str) -> Column:
-    """A present, non-null field that is neither a JSON number nor a string holding one."""
-    raw = F.try_variant_get(value, f"$.{field}", "variant")
-    present = raw.isNotNull() & ~F.is_variant_null(raw)
-    return present & F.try_variant_get(value, f"$.{field}", "decimal(38,10)").isNull()
+    checked = feed.select("fetch_ts", "body", with_value(F.try_parse_json(F.col("body")), check).alias("c"))
+    return checked.select("fetch_ts", "body", "c.data", "c.reason")
 
 
-def feed_reasons(decoded: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded feed rows with the reason each undecodable one is quarantined (NULL when fine)."""
-    parsed = F.try_parse_json(F.col("data"))
-    bad_numbers = [_bad_number(parsed, f) for f in numbers]
-    reason = (F.when(F.col("data").isNull(), F.lit("invalid_json"))
-              .when(~is_json_object(F.col("data")), F.lit("not_object")))
-    if bad_numbers:
-        any_bad = bad_numbers[0]
-        for b in bad_numbers[1:]:
-            any_bad = any_bad | b
-        reason = reason.when(any_bad, F.lit("bad_number"))
-    return decoded.withColumn("reason", reason)
+def text_fields(value: Column, fields: tuple[str, ...]) -> Column:
+    """Fields of a JSON object as text, in one pass over the value.
+
+    A number keeps its exact digits, a string its content and a nested value
+    its JSON text; a missing field or JSON null gives NULL.
+    """
+    return F.try_variant_get(value, "$", "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">")
+
+
+def is_bad_number(text: Column) -> Column:
+    """A present value that is neither a JSON number nor a string holding one."""
+    return text.isNotNull() & text.try_cast("decimal(38,10)").isNull()
+
+
+def any_bad_number(value: Column, fields: tuple[str, ...]) -> Column:
+    """True when any of the fields of a JSON object holds something that is not a number."""
+    texts = text_fields(value, fields)
+    bad = None
+    for f in fields:
+        b = is_bad_number(texts[f])
+        bad = b if bad is None else bad | b
+    return F.coalesce(bad, F.lit(False))
+
+
+def feed_reasons(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Feed records with canonical text and the reason each undecodable one is quarantined."""
+    return decode_feed(feed, numbers)
 
 
 def feed_quarantine(feed: DataFrame, source_table: str, numbers: tuple[str, ...] = ()) -> DataFrame:
     """``source_table, record_key, reason`` for feed bodies that cannot be staged; the key is the body."""
-    return (feed_reasons(decode_feed(feed), numbers).where(F.col("reason").isNotNull())
+    return (decode_feed(feed, numbers).where(F.col("reason").isNotNull())
             .select(F.lit(source_table).alias("source_table"), F.col("body").alias("record_key"), "reason")
             .distinct())
 
 
 def stage_content(stored: DataFrame | None, feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
     """Merge fetched records into content-keyed staging, leaving quarantined records out."""
-    good = feed_reasons(decode_feed(feed), numbers).where(F.col("reason").isNull())
+    good = decode_feed(feed, numbers).where(F.col("reason").isNull())
     return content_upsert(stored, good.select("data", "fetch_ts"))
 
 
@@ -154,27 +177,33 @@ def product_payments(value: Column) -> Column:
                           "array<variant>"))
 
 
+def parse_events(outbox: DataFrame) -> DataFrame:
+    """Outbox rows with the value parsed once (``v``) and the sale lines array (``lines``), if any."""
+    parsed = outbox.withColumn("v", F.try_parse_json(F.col("event_value")))
+    return parsed.withColumn("lines", product_payments(F.col("v")))
+
+
 def event_reasons(outbox: DataFrame) -> DataFrame:
-    """Outbox rows with the reason each undecodable event is quarantined (NULL when fine)."""
-    v = F.try_parse_json(F.col("event_value"))
-    lines = product_payments(v)
+    """Outbox rows with the reason each undecodable event is quarantined (NULL when fine).
+
+    The parsed value ``v`` and the ``lines`` array are kept for the caller.
+    """
+    parsed = parse_events(outbox)
+    v = F.col("v")
+    lines = F.col("lines")
 
     def line_bad(e: Column) -> Column:
-        bad = None
-        for f in SALE_LINE_NUMBERS:
-            b = _bad_number(e, f)
-            bad = b if bad is None else bad | b
-        return bad
+        return any_bad_number(e, SALE_LINE_NUMBERS)
 
     is_sale = F.col("event_type") == F.lit("bonus_transaction")
     reason = (F.when(v.isNull(), F.lit("invalid_json"))
               .when(~is_json_object(F.to_json(v)), F.lit("not_object"))
               .when(is_sale & lines.isNull(), F.lit("bad_product_payments"))
               .when(is_sale & F.exists(lines, line_bad), F.lit("bad_number")))
-    return outbox.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def feed_values(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
     """Distinct decodable feed values with first and last fetch, without staging ids."""
-    good = feed_reasons(decode_feed(feed), numbers).where(F.col("reason").isNull())
-    return good.groupBy("data").agg(F.min("fetch_ts").alias("load_ts"), F.max("fetch_ts").alias("update_ts"))
+    good = decode_feed(feed, numbers).where(F.col("reason").isNull())
+    return good.select("data", "fetch_ts").groupBy("data").agg(F.min("fetch_ts").alias("load_ts"), F.max("fetch_ts").alias("update_ts"))

@@ -41,7 +41,8 @@ class SourceTables:
         column = CHANGE_TIME.get(name)
         if self.cutoff is not None and column is not None:
             df = df.where(F.col(column) <= F.lit(self.cutoff).cast("timestamp_ntz"))
-        return df
+        return spread(df)
+
 
     def order_docs(self) -> DataFrame:
         return self.read("order_docs")
@@ -66,3 +67,17 @@ class SourceTables:
 
     def delivery_feed(self) -> DataFrame:
         return self.read("delivery_feed")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came back in fewer partitions than the cluster has cores.
+
+    A small source in one file and row group is read by one task, which would
+    then parse all of its JSON alone. Such a scan is redistributed round-robin
+    over the default parallelism; a large scan already has enough splits and is
+    left as it is, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
