@@ -424,3 +424,23 @@ def streaming_settlement_report(spark: SparkSession, source_dir: str) -> DataFra
     r, checkpoint = _stream_refresh(spark, source_dir)
     return stream_settlement_report(spark, source_dir, r, checkpoint).select(
         *CDM["dm_settlement_report"].fieldNames())
+
+
+# ---------------------------------------------------------------- paged API
+
+def paged_courier_fetch(spark: SparkSession, fetch, page_size: int = 50) -> DataFrame:
+    """Courier records read page by page from the API behind ``fetch``, as served."""
+    from tallyline.sources.paged_api import paged_api_scan
+    pages = paged_api_scan(spark, fetch, page_size)
+    fields = staging.text_fields(F.try_parse_json(F.col("body")), ("_id", "name"))
+    return pages.select("page_offset", "position", fields.alias("f")).select(
+        "page_offset", "position", F.col("f._id").alias("courier_id"), F.col("f.name").alias("name"))
+
+
+def paged_delivery_fetch(spark: SparkSession, fetch, page_size: int = 50) -> DataFrame:
+    """Delivery records read page by page from the API behind ``fetch``, with their canonical text."""
+    from tallyline.sources.paged_api import paged_api_scan
+    pages = paged_api_scan(spark, fetch, page_size)
+    value = F.try_parse_json(F.col("body"))
+    return pages.select("page_offset", "position", F.try_variant_get(value, "$.delivery_id", "string").alias(
+        "delivery_id"), F.to_json(value).alias("data"), "body")
