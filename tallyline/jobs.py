@@ -36,7 +36,7 @@ def new_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None
 def _detail_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     r = new_refresh(spark, source_dir)
     wanted = detail_closure([table])
-    r.run_staging(staging_for(wanted), parallel=False, strict=True)
+    r.run_staging(staging_for(wanted), strict=True)
     r.run_detail([table])
     return r.wh.read("dds", table).select(*DDS[table].fieldNames())
 
@@ -143,7 +143,7 @@ def _marts(spark: SparkSession, source_dir: str, names: list[str]) -> WarehouseR
     r = new_refresh(spark, source_dir)
     needed = {"dm_settlement_report": ["fct_product_sales"], "courier_payouts": ["fct_delivery"]}
     tables = [t for n in names for t in needed[n]]
-    r.run_staging(staging_for(detail_closure(tables)), parallel=False, strict=True)
+    r.run_staging(staging_for(detail_closure(tables)), strict=True)
     r.run_detail(tables)
     r.run_marts(names)
     return r
@@ -168,7 +168,7 @@ def courier_payouts_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _payout_inputs(spark: SparkSession, source_dir: str) -> WarehouseRefresh:
     r = new_refresh(spark, source_dir)
-    r.run_staging(staging_for(detail_closure(["fct_delivery"])), parallel=False, strict=True)
+    r.run_staging(staging_for(detail_closure(["fct_delivery"])), strict=True)
     r.run_detail(["fct_delivery"])
     return r
 
@@ -310,7 +310,7 @@ def _restate(spark: SparkSession, source_dir: str, mart: str, cutoff: dt.datetim
     needed = {"dm_settlement_report": ["fct_product_sales"], "courier_payouts": ["fct_delivery"]}[mart]
     for run_cutoff in (cutoff, None):
         r = new_refresh(spark, source_dir, cutoff=run_cutoff, warehouse=wh, mart_mode=mode)
-        r.run_staging(staging_for(detail_closure(needed)), parallel=False, strict=True)
+        r.run_staging(staging_for(detail_closure(needed)), strict=True)
         r.run_detail(needed)
         r.run_marts([mart], mode=mode)
     return wh.read("cdm", mart).select(*CDM[mart].fieldNames())

@@ -127,6 +127,19 @@ def detail_closure(tables: Iterable[str]) -> list[str]:
     return [t for t, *_ in DETAIL_LOADS if t in wanted]
 
 
+def detail_levels(tables: list[str]) -> list[list[str]]:
+    """Group detail loads into levels whose members depend only on earlier levels."""
+    done: set[str] = set()
+    levels: list[list[str]] = []
+    pending = list(tables)
+    while pending:
+        ready = [t for t in pending if all(d in done or d not in tables for d in DETAIL_DEPENDS.get(t, []))]
+        levels.append(ready)
+        done.update(ready)
+        pending = [t for t in pending if t not in ready]
+    return levels
+
+
 def staging_for(detail_tables: Iterable[str]) -> list[str]:
     """The staging tables the given detail loads read."""
     needs = {
@@ -398,18 +411,31 @@ class WarehouseRefresh:
                           upsert(stored, settings_rows(self.spark, audits), ["workflow_key"],
                                  keep_from_target=(), id_col=None))
 
-    def run_detail(self, tables: Iterable[str] | None = None) -> dict[str, DataFrame | None]:
-        """Run detail loads in dependency order, each followed by its audit row."""
+    def run_detail(self, tables: Iterable[str] | None = None, parallel: bool = True) -> dict[str, DataFrame | None]:
+        """Run detail loads in dependency order, each followed by its audit row.
+
+        Loads whose inputs are all ready run side by side in threads, so the
+        cluster is not left idle by one small dimension at a time.
+        """
         wanted = detail_closure(tables) if tables is not None else [t for t, *_ in DETAIL_LOADS]
         rejects: dict[str, DataFrame | None] = {}
         audits: dict[str, dict] = {}
-        for table, wf, source_table, column in DETAIL_LOADS:
-            if table not in wanted:
-                continue
+        specs = {t: (wf, src, col) for t, wf, src, col in DETAIL_LOADS}
+
+        def load_one(table: str) -> None:
+            wf, source_table, column = specs[table]
             load = self.detail_load(table)
             self.wh.write("dds", table, load.rows)
             rejects[table] = load.rejects
             audits[wf] = self.audit(source_table, column)
+
+        for level in detail_levels(wanted):
+            if parallel and len(level) > 1:
+                with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                    list(pool.map(load_one, level))
+            else:
+                for table in level:
+                    load_one(table)
         self.save_audits(audits)
         found = [r for r in rejects.values() if r is not None]
         if found:
@@ -433,7 +459,8 @@ class WarehouseRefresh:
         """Recompute each mart and merge it into (or replace) the stored mart."""
         mode = mode or self.mart_mode
         all_violations = []
-        for name in names:
+
+        def build(name: str) -> None:
             result = self.mart(name)
             stored = self.wh.read_or_none("cdm", name)
             fresh = result.rows
@@ -441,6 +468,10 @@ class WarehouseRefresh:
                 fresh = upsert(stored, result.rows, MART_KEYS[name], keep_from_target=(), id_col=None)
             self.wh.write("cdm", name, fresh)
             all_violations.append(result.violations)
+
+        names = list(names)
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(build, names))
         union = all_violations[0]
         for v in all_violations[1:]:
             union = union.unionByName(v)

@@ -45,29 +45,42 @@ class Warehouse:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def versions(self, layer: str, table: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
+    def _version_dirs(self, layer: str, table: str) -> list[int]:
+        """Every version folder of a table, committed or not, oldest first."""
         path = self._Path(self.table_dir(layer, table))
         if not self._fs.exists(path):
             return []
         found = []
         for status in self._fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
+            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+                found.append(int(name[1:]))
         return sorted(found)
 
+    def _committed(self, layer: str, table: str, version: int) -> bool:
+        marker = f"{self.table_dir(layer, table)}/v{version:06d}/_SUCCESS"
+        return self._fs.exists(self._Path(marker))
+
+    def latest(self, layer: str, table: str) -> int | None:
+        """The newest committed version, checking commit markers from the newest down."""
+        for v in reversed(self._version_dirs(layer, table)):
+            if self._committed(layer, table, v):
+                return v
+        return None
+
+    def versions(self, layer: str, table: str) -> list[int]:
+        """Committed versions of a table, oldest first."""
+        return [v for v in self._version_dirs(layer, table) if self._committed(layer, table, v)]
+
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self.versions(layer, table))
+        return self.latest(layer, table) is not None
 
     def read(self, layer: str, table: str, version: int | None = None) -> DataFrame:
         """The newest committed version (or a given one); empty under the declared schema if none."""
         schema = self.schema(layer, table)
-        versions = self.versions(layer, table)
-        if version is None and not versions:
+        v = self.latest(layer, table) if version is None else version
+        if v is None:
             return self.spark.createDataFrame([], schema)
-        v = versions[-1] if version is None else version
         return self.spark.read.schema(schema).parquet(f"{self.table_dir(layer, table)}/v{v:06d}")
 
     def read_or_none(self, layer: str, table: str) -> DataFrame | None:
@@ -77,8 +90,8 @@ class Warehouse:
     def write(self, layer: str, table: str, df: DataFrame) -> int:
         """Write ``df`` as the next version; returns the version number."""
         schema = self.schema(layer, table)
-        versions = self.versions(layer, table)
-        v = (versions[-1] + 1) if versions else 1
+        existing = self._version_dirs(layer, table)
+        v = (existing[-1] + 1) if existing else 1
         path = f"{self.table_dir(layer, table)}/v{v:06d}"
         df.select(*[f"`{f.name}`" for f in schema.fields]).write.mode("errorifexists").parquet(path)
         return v
