@@ -26,7 +26,7 @@ from tallyline.functions.money import WIDE, cents, whole
 from tallyline.functions.timefmt import parse_wall_clock, round_to_second
 from tallyline.operators.merge import insert_if_absent, upsert
 from tallyline.operators.quality import rule_violations
-from tallyline.plans.staging import SALE_LINE_NUMBERS, document_batch, event_reasons, text_fields
+from tallyline.plans.staging import SALE_LINE_NUMBERS, document_batch, is_bad_number, parse_events, text_fields
 from tallyline.schemas import RESTAURANT_DOCS
 
 # Every dimension row is open-ended: no history is kept, rows are overwritten in place.
@@ -157,32 +157,41 @@ def decode_deliveries(stg_deliveries: DataFrame) -> DataFrame:
         *[f[c].try_cast(WIDE).alias(c) for c in ("rate", "sum", "tip_sum")])
 
 
-def latest_deliveries(stg_deliveries: DataFrame) -> DataFrame:
-    """The latest value of each delivery id (latest fetch, then greatest text)."""
-    d = decode_deliveries(stg_deliveries).where(F.col("delivery_id").isNotNull())
+def latest_deliveries(stg_deliveries: DataFrame | None = None, decoded: DataFrame | None = None) -> DataFrame:
+    """The latest value of each delivery id (latest fetch, then greatest text).
+
+    Pass ``decoded`` (the output of ``decode_deliveries``) to reuse values decoded once.
+    """
+    d = (decoded if decoded is not None else decode_deliveries(stg_deliveries)).where(
+        F.col("delivery_id").isNotNull())
     fields = ["order_id", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum"]
     w = F.max(F.struct("update_ts", "data", *fields)).alias("w")
     return d.groupBy("delivery_id").agg(w).select("delivery_id", *[F.col(f"w.{f}").alias(f) for f in fields])
 
 
-def load_dm_delivery_address(stg_deliveries: DataFrame, stored: DataFrame | None = None) -> Load:
+def load_dm_delivery_address(stg_deliveries: DataFrame, stored: DataFrame | None = None,
+                             decoded: DataFrame | None = None) -> Load:
     """Every distinct address text of any staged value, compared exactly."""
-    addresses = decode_deliveries(stg_deliveries).select("address").where(F.col("address").isNotNull()).distinct()
+    decoded = decoded if decoded is not None else decode_deliveries(stg_deliveries)
+    addresses = decoded.select("address").where(F.col("address").isNotNull()).distinct()
     return Load(insert_if_absent(stored, addresses, ["address"]))
 
 
-def load_dm_delivery_ts(stg_deliveries: DataFrame, stored: DataFrame | None = None) -> Load:
+def load_dm_delivery_ts(stg_deliveries: DataFrame, stored: DataFrame | None = None,
+                        decoded: DataFrame | None = None) -> Load:
     """Every distinct delivery time at full precision; new ids follow time order."""
-    times = (decode_deliveries(stg_deliveries).select("delivery_ts")
+    decoded = decoded if decoded is not None else decode_deliveries(stg_deliveries)
+    times = (decoded.select("delivery_ts")
              .where(F.col("delivery_ts").isNotNull()).distinct())
     return Load(insert_if_absent(stored, times, ["delivery_ts"]))
 
 
 def load_dm_deliveries(stg_deliveries: DataFrame, dm_courier: DataFrame, dm_delivery_ts: DataFrame,
                        dm_delivery_address: DataFrame, stored: DataFrame | None = None,
-                       latest: DataFrame | None = None) -> Load:
+                       latest: DataFrame | None = None, decoded: DataFrame | None = None) -> Load:
     """Each delivery resolved to courier, time and address ids; a miss stays NULL."""
-    latest = latest if latest is not None else latest_deliveries(stg_deliveries)
+    decoded = decoded if decoded is not None else decode_deliveries(stg_deliveries)
+    latest = latest if latest is not None else latest_deliveries(decoded=decoded)
     rows = (latest.select(F.col("delivery_id").alias("delivery_key"), F.col("courier_id").alias("courier_key"),
                           "delivery_ts", "address")
             .join(dm_courier.select(F.col("id_courier").alias("courier_key"), F.col("id").alias("courier_id")),
@@ -191,7 +200,7 @@ def load_dm_deliveries(stg_deliveries: DataFrame, dm_courier: DataFrame, dm_deli
             .join(dm_delivery_address.select("address", F.col("id").alias("address_id")), "address", "left")
             .select("delivery_key", "courier_key", "delivery_ts", "address", "courier_id", "delivery_ts_id",
                     "address_id"))
-    missing_id = (decode_deliveries(stg_deliveries).where(F.col("delivery_id").isNull())
+    missing_id = (decoded.where(F.col("delivery_id").isNull())
                   .select(F.col("data").alias("record_key"), F.lit("delivery_id_required").alias("rule")).distinct())
     merged = upsert(stored, rows, ["delivery_key"], order_by=["delivery_key"])
     return Load(merged.select("id", "delivery_key", "courier_key", "delivery_ts", "address", "courier_id",
@@ -272,18 +281,23 @@ def sale_lines(stg_events: DataFrame) -> DataFrame:
     """Lines of decodable bonus transactions: ``event_id, event_ts, pos, order_key, product_key`` and amounts.
 
     ``product_payments`` may be the array itself or a string holding it;
-    numbers may be quoted. Events that cannot be decoded (they are quarantined)
-    give no lines.
+    numbers may be quoted. An event whose JSON does not decode has no lines,
+    and an event with any line holding something other than a number is
+    quarantined whole, so none of its lines is returned.
     """
-    good = event_reasons(stg_events.where(F.col("event_type") == F.lit(BONUS_TRANSACTION))).where(
-        F.col("reason").isNull())
-    events = good.select(F.col("id").alias("event_id"), "event_ts",
-                         F.try_variant_get(F.col("v"), "$.order_id", "string").alias("order_key"), "lines")
-    lines = events.select("event_id", "event_ts", "order_key", F.posexplode("lines").alias("pos", "line"))
-    f = text_fields(F.col("line"), ("product_id",) + SALE_LINE_NUMBERS)
-    lines = lines.select("event_id", "event_ts", "pos", "order_key", f.alias("f"))
-    return lines.select("event_id", "event_ts", "pos", "order_key", F.col("f.product_id").alias("product_key"),
-                        *[F.col(f"f.{c}").try_cast(WIDE).alias(c) for c in SALE_LINE_NUMBERS])
+    sales = parse_events(stg_events.where(F.col("event_type") == F.lit(BONUS_TRANSACTION)))
+    events = sales.select(F.col("id").alias("event_id"), "event_ts",
+                          F.try_variant_get(F.col("v"), "$.order_id", "string").alias("order_key"), "lines")
+    exploded = events.select("event_id", "event_ts", "order_key", F.posexplode("lines").alias("pos", "line"))
+    fields = ("product_id",) + SALE_LINE_NUMBERS
+    lines = exploded.select("event_id", "event_ts", "pos", "order_key", text_fields(F.col("line"), fields).alias("f"))
+    bad = F.lit(False)
+    for c in SALE_LINE_NUMBERS:
+        bad = bad | is_bad_number(F.col(f"f.{c}"))
+    bad_events = lines.where(bad).select("event_id").distinct()
+    good = lines.join(bad_events, "event_id", "left_anti")
+    return good.select("event_id", "event_ts", "pos", "order_key", F.col("f.product_id").alias("product_key"),
+                       *[F.col(f"f.{c}").try_cast(WIDE).alias(c) for c in SALE_LINE_NUMBERS])
 
 
 def load_fct_product_sales(stg_events: DataFrame, dm_orders: DataFrame, dm_products: DataFrame,

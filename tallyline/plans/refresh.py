@@ -361,6 +361,17 @@ class WarehouseRefresh:
     def _stg(self, table: str) -> DataFrame:
         return self.wh.read("stg", table)
 
+    def prepare_deliveries(self) -> None:
+        """Decode the staged delivery values once and keep each delivery's latest value, for the loads that use them."""
+        self.wh.write("work", "delivery_values", detail.decode_deliveries(self._stg("deliveries")))
+        self.wh.write("work", "latest_deliveries", detail.latest_deliveries(decoded=self._decoded()))
+
+    def _decoded(self) -> DataFrame:
+        return self.wh.read("work", "delivery_values")
+
+    def _latest(self) -> DataFrame:
+        return self.wh.read("work", "latest_deliveries")
+
     def detail_load(self, table: str) -> detail.Load:
         """Compute one detail load against its stored table."""
         stored = self._stored(table)
@@ -376,17 +387,18 @@ class WarehouseRefresh:
         if table == "dm_courier":
             return detail.load_dm_courier(self._stg("couriers"), stored)
         if table == "dm_delivery_address":
-            return detail.load_dm_delivery_address(self._stg("deliveries"), stored)
+            return detail.load_dm_delivery_address(self._stg("deliveries"), stored, decoded=self._decoded())
         if table == "dm_delivery_ts":
-            return detail.load_dm_delivery_ts(self._stg("deliveries"), stored)
+            return detail.load_dm_delivery_ts(self._stg("deliveries"), stored, decoded=self._decoded())
         if table == "dm_deliveries":
             return detail.load_dm_deliveries(self._stg("deliveries"), self._dds("dm_courier"),
-                                             self._dds("dm_delivery_ts"), self._dds("dm_delivery_address"), stored)
+                                             self._dds("dm_delivery_ts"), self._dds("dm_delivery_address"), stored,
+                                             latest=self._latest(), decoded=self._decoded())
         if table == "fct_delivery":
-            return detail.load_fct_delivery(self._stg("deliveries"), self._dds("dm_deliveries"), stored)
+            return detail.load_fct_delivery(self._stg("deliveries"), self._dds("dm_deliveries"), stored,
+                                            latest=self._latest())
         if table == "dm_orders":
-            latest = detail.latest_deliveries(self._stg("deliveries"))
-            return detail.load_dm_orders(self._stg("ordersystem_orders"), latest, self._dds("dm_users"),
+            return detail.load_dm_orders(self._stg("ordersystem_orders"), self._latest(), self._dds("dm_users"),
                                          self._dds("dm_restaurants"), self._dds("dm_timestamps"),
                                          self._dds("dm_deliveries"), stored)
         if table == "fct_product_sales":
@@ -429,6 +441,9 @@ class WarehouseRefresh:
             rejects[table] = load.rejects
             audits[wf] = self.audit(source_table, column)
 
+        uses_deliveries = {"dm_delivery_address", "dm_delivery_ts", "dm_deliveries", "fct_delivery", "dm_orders"}
+        if uses_deliveries & set(wanted):
+            self.prepare_deliveries()
         for level in detail_levels(wanted):
             if parallel and len(level) > 1:
                 with ThreadPoolExecutor(max_workers=len(level)) as pool:

@@ -178,7 +178,7 @@ def product_payments(value: Column) -> Column:
 
 
 def parse_events(outbox: DataFrame) -> DataFrame:
-    """Outbox rows with the value parsed once (``v``) and the sale lines array (``lines``), if any."""
+    """Outbox rows with the value parsed (``v``) and the sale lines array (``lines``), if any."""
     parsed = outbox.withColumn("v", F.try_parse_json(F.col("event_value")))
     return parsed.withColumn("lines", product_payments(F.col("v")))
 
@@ -186,20 +186,17 @@ def parse_events(outbox: DataFrame) -> DataFrame:
 def event_reasons(outbox: DataFrame) -> DataFrame:
     """Outbox rows with the reason each undecodable event is quarantined (NULL when fine).
 
-    The parsed value ``v`` and the ``lines`` array are kept for the caller.
+    Reasons: ``invalid_json``, ``not_object``, ``bad_product_payments`` (a sale
+    whose lines are neither an array nor a string holding one) and
+    ``bad_number``. The parsed value ``v`` and the ``lines`` array are kept.
     """
     parsed = parse_events(outbox)
-    v = F.col("v")
-    lines = F.col("lines")
-
-    def line_bad(e: Column) -> Column:
-        return any_bad_number(e, SALE_LINE_NUMBERS)
-
+    v, lines = F.col("v"), F.col("lines")
     is_sale = F.col("event_type") == F.lit("bonus_transaction")
     reason = (F.when(v.isNull(), F.lit("invalid_json"))
               .when(~is_json_object(F.to_json(v)), F.lit("not_object"))
               .when(is_sale & lines.isNull(), F.lit("bad_product_payments"))
-              .when(is_sale & F.exists(lines, line_bad), F.lit("bad_number")))
+              .when(is_sale & F.exists(lines, lambda e: any_bad_number(e, SALE_LINE_NUMBERS)), F.lit("bad_number")))
     return parsed.withColumn("reason", reason)
 
 

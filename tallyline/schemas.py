@@ -174,6 +174,14 @@ CDM: dict[str, StructType] = {
 
 LAYERS: dict[str, dict[str, StructType]] = {"stg": STG, "dds": DDS, "cdm": CDM}
 
+# Staged delivery values decoded once per detail run, and each delivery's latest value.
+_DELIVERY_FIELDS = (("order_id", StringType()), ("delivery_id", StringType()), ("courier_id", StringType()),
+                    ("address", StringType()), ("delivery_ts", TS), ("rate", DecimalType(24, 8)),
+                    ("sum", DecimalType(24, 8)), ("tip_sum", DecimalType(24, 8)))
+DELIVERY_VALUES = _struct(("data", StringType()), ("load_ts", TS), ("update_ts", TS), *_DELIVERY_FIELDS)
+LATEST_DELIVERIES = _struct(("delivery_id", StringType()),
+                            *[f for f in _DELIVERY_FIELDS if f[0] != "delivery_id"])
+
 VIOLATIONS = {
     "source": _struct(("source_table", StringType()), ("record_key", StringType()), ("rule", StringType())),
     "detail": _struct(("table_name", StringType()), ("record_key", StringType()), ("rule", StringType())),

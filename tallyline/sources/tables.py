@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import SOURCES
+from tallyline.session import apply_session_conf
 
 # The change-time column of each source; a cut-off keeps rows at or before it.
 CHANGE_TIME = {
@@ -29,6 +30,8 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: dt.datetime | None = None):
+        # Times are zone-less wall clocks; the session must be in UTC with ANSI arithmetic.
+        apply_session_conf(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.cutoff = cutoff

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructType
 
-from tallyline.schemas import LAYERS, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS
+from tallyline.schemas import DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS
 
-# Tables besides the 23 layer tables: quarantined rows, and the log of every
-# restaurant version landed (product history needs menus a later version dropped).
+# Tables besides the 23 layer tables: quarantined rows, the log of every
+# restaurant version landed (product history needs menus a later version dropped),
+# and working tables a detail run decodes once and shares between its loads.
 EXTRA_TABLES: dict[str, dict[str, StructType]] = {
     "quarantine": {"payloads": QUARANTINE, "ranks": VIOLATIONS["source"],
                    "source_rules": VIOLATIONS["source"], "detail_rules": VIOLATIONS["detail"],
                    "mart_rules": VIOLATIONS["mart"]},
     "log": {"restaurant_versions": RESTAURANT_DOCS},
+    "work": {"delivery_values": DELIVERY_VALUES, "latest_deliveries": LATEST_DELIVERIES},
 }
 
 
