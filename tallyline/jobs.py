@@ -444,3 +444,36 @@ def paged_delivery_fetch(spark: SparkSession, fetch, page_size: int = 50) -> Dat
     value = F.try_parse_json(F.col("body"))
     return pages.select("page_offset", "position", F.try_variant_get(value, "$.delivery_id", "string").alias(
         "delivery_id"), F.to_json(value).alias("data"), "body")
+
+
+# ---------------------------------------------------------------- operators on their own
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stable ids for every order id, numbered in id order without a global sort."""
+    from tallyline.operators.keys import assign_ids
+    orders = SourceTables(spark, source_dir).order_docs().select(F.col("_id").alias("object_id")).distinct()
+    return assign_ids(orders, ["object_id"])
+
+
+def upsert_users_in_two_loads(spark: SparkSession, source_dir: str,
+                              cutoff: dt.datetime = DEFAULT_RESTATE_CUTOFF) -> DataFrame:
+    """The user dimension after a load up to ``cutoff`` and a second load merging every later version."""
+    wh = Warehouse(spark, shared_dir(spark, "warehouse"))
+    for run_cutoff in (cutoff, None):
+        r = new_refresh(spark, source_dir, cutoff=run_cutoff, warehouse=wh)
+        r.run_staging(["ordersystem_users"], strict=True)
+        r.run_detail(["dm_users"])
+    return wh.read("dds", "dm_users").select(*DDS["dm_users"].fieldNames())
+
+
+def conform_delivery_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each delivery's latest amounts conformed to the fact's integer columns (rounded, overflow fails)."""
+    from tallyline.operators.quality import conform_types
+    from tallyline.plans.detail import latest_deliveries
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    values = staging.feed_values(SourceTables(spark, source_dir).delivery_feed(), staging.DELIVERY_NUMBERS)
+    latest = latest_deliveries(values)
+    target = StructType([StructField("delivery_id", StringType()), StructField("sum", IntegerType()),
+                         StructField("rate", IntegerType()), StructField("tip_sum", IntegerType())])
+    rounded = latest.select("delivery_id", *[F.round(F.col(c), 0).alias(c) for c in ("sum", "rate", "tip_sum")])
+    return conform_types(rounded, target)

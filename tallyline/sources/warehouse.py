@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructType
 
+from tallyline.operators.quality import conform_types
 from tallyline.schemas import DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS
 
 # Tables besides the 23 layer tables: quarantined rows, the log of every
@@ -95,7 +96,7 @@ class Warehouse:
         existing = self._version_dirs(layer, table)
         v = (existing[-1] + 1) if existing else 1
         path = f"{self.table_dir(layer, table)}/v{v:06d}"
-        df.select(*[f"`{f.name}`" for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        conform_types(df, schema).write.mode("errorifexists").parquet(path)
         return v
 
     def create(self, layer: str, table: str) -> int:
