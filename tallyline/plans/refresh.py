@@ -40,6 +40,7 @@ from tallyline.plans import detail, marts, staging
 from tallyline.schemas import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
 from tallyline.sources.cursor_scans import document_cursor_scan, id_cursor_batch_scan, id_cursor_scan, outbox_scan
 from tallyline.sources.tables import SourceTables
+from tallyline.session import shared_dir
 from tallyline.sources.warehouse import Warehouse
 
 # Staging table, source table and workflow key of each staging load.
@@ -305,6 +306,26 @@ class WarehouseRefresh:
             self.save_cursor(wf, {"last_loaded_offset": offset})
         return StagingRun(table, [(n, None if crash_before_cursor else offset)])
 
+    def stage_from_api(self, table: str, fetch, fetch_ts: dt.datetime, page_size: int = PAGE_SIZE) -> StagingRun:
+        """Land couriers or deliveries straight from the paged API behind ``fetch``.
+
+        Every page is read until the first empty one (a failed page fails the
+        load), the records are merged by content as of ``fetch_ts``, and the
+        cursor records the final page offset.
+        """
+        from tallyline.sources.paged_api import as_feed, last_loaded_offset, paged_api_scan
+        _, wf = STAGING_LOADS[table]
+        pages = paged_api_scan(self.spark, fetch, page_size)
+        path = shared_dir(self.spark, "api-pages")
+        pages.write.parquet(path)
+        fetched = self.spark.read.schema(pages.schema).parquet(path)
+        stored = self.wh.read_or_none("stg", table)
+        loader = staging.stage_couriers if table == "couriers" else staging.stage_deliveries
+        self.wh.write("stg", table, loader(stored, as_feed(fetched, fetch_ts)))
+        offset = last_loaded_offset(fetched, page_size)
+        self.save_cursor(wf, {"last_loaded_offset": offset})
+        return StagingRun(table, [(fetched.count(), offset)])
+
     def stage(self, table: str, **kw) -> StagingRun:
         if table.startswith("ordersystem_"):
             return self.stage_documents(table, **kw)

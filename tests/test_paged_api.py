@@ -33,3 +33,18 @@ def test_reads_every_page_until_an_empty_one(spark):
 def test_a_failed_page_fails_the_scan(spark):
     with pytest.raises(Exception, match="page request failed"):
         paged_api_scan(spark, api(RECORDS, fail_at=50), page_size=50, partitions=2).collect()
+
+
+def test_couriers_land_from_the_api_with_the_page_offset(spark):
+    import datetime as dt
+    import tempfile
+
+    from tallyline.plans.refresh import WarehouseRefresh
+    from tallyline.sources.tables import SourceTables
+    from tallyline.sources.warehouse import Warehouse
+
+    refresh = WarehouseRefresh(SourceTables(spark, tempfile.mkdtemp()), Warehouse(spark, tempfile.mkdtemp()))
+    run = refresh.stage_from_api("couriers", api(RECORDS), dt.datetime(2024, 1, 1))
+    assert run.batches == [(120, 150)]
+    assert refresh.wh.read("stg", "couriers").count() == 120
+    assert refresh.settings()["couriers_origin_to_stg_workflow"] == {"last_loaded_offset": 150}
