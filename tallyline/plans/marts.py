@@ -38,11 +38,14 @@ class Mart:
 # ---------------------------------------------------------------- settlement
 
 def settlement_groups(fct_product_sales: DataFrame, dm_orders: DataFrame, dm_restaurants: DataFrame,
-                      fee_share=PROCESSING_FEE_SHARE) -> DataFrame:
-    """Every settlement group, before the mart rules are applied."""
+                      fee_share=PROCESSING_FEE_SHARE, only_groups: DataFrame | None = None) -> DataFrame:
+    """Every settlement group (or only those in ``only_groups``), before the mart rules are applied."""
     closed = dm_orders.where(F.col("order_status") == F.lit(CLOSED)).select(
         F.col("id").alias("order_id"), F.to_date("order_ts").alias("settlement_date"))
     lines = fct_product_sales.select("order_id", "restaurant_key", "total_sum", "bonus_payment", "bonus_grant")
+    if only_groups is not None:
+        lines = (lines.join(closed, "order_id")
+                 .join(only_groups, ["restaurant_key", "settlement_date"], "left_semi").drop("settlement_date"))
     per_order = (lines.join(closed, "order_id")
                  .groupBy("restaurant_key", "settlement_date", "order_id")
                  .agg(F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("paid"),
@@ -79,13 +82,13 @@ def settlement_violations(groups: DataFrame) -> DataFrame:
 
 
 def settlement_report(fct_product_sales: DataFrame, dm_orders: DataFrame, dm_restaurants: DataFrame,
-                      fee_share=PROCESSING_FEE_SHARE) -> Mart:
+                      fee_share=PROCESSING_FEE_SHARE, only_groups: DataFrame | None = None) -> Mart:
     """Daily settlement per restaurant over closed orders; groups breaking a rule are held back.
 
     Sales lines are grouped by the restaurant of the product sold (not of the
     order) and the calendar date of the order time.
     """
-    groups = settlement_groups(fct_product_sales, dm_orders, dm_restaurants, fee_share)
+    groups = settlement_groups(fct_product_sales, dm_orders, dm_restaurants, fee_share, only_groups)
     money = ["orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee",
              "restaurant_reward_sum"]
     ok = F.lit(True)
@@ -134,10 +137,17 @@ def courier_delivery_fees(fct_delivery: DataFrame, dm_deliveries: DataFrame, dm_
 
 
 def courier_payouts(fct_delivery: DataFrame, dm_deliveries: DataFrame, dm_courier: DataFrame,
-                    tiers=DEFAULT_FEE_TIERS, fee_share=PROCESSING_FEE_SHARE, tip_share=COURIER_TIP_SHARE) -> Mart:
-    """Monthly payout per courier over every delivery fact, cancelled orders included."""
+                    tiers=DEFAULT_FEE_TIERS, fee_share=PROCESSING_FEE_SHARE, tip_share=COURIER_TIP_SHARE,
+                    only_groups: DataFrame | None = None) -> Mart:
+    """Monthly payout per courier over every delivery fact, cancelled orders included.
+
+    ``only_groups`` (``courier_id, settlement_year, settlement_month`` rows)
+    restricts the work to those groups, to restate just the months a change touched.
+    """
     paid = paid_deliveries(fct_delivery, dm_deliveries, tiers)
     good = paid.where(F.col("delivery_ts").isNotNull() & F.col("courier_id").isNotNull())
+    if only_groups is not None:
+        good = good.join(only_groups, ["courier_id", "settlement_year", "settlement_month"], "left_semi")
     monthly = (good.groupBy("courier_id", "settlement_year", "settlement_month")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("sum").alias("total"), F.sum("rate").alias("rates"),
                     F.sum("fee").alias("fees"), F.sum("tip_sum").alias("tips")))

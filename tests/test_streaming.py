@@ -89,3 +89,19 @@ def test_streaming_payouts_equal_batch_payouts(spark, small_dir):
     batch = jobs.courier_payouts(spark, small_dir)
     cols = [c for c in batch.columns if c != "courier_id"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_streaming_settlement_equals_batch_settlement(spark, small_dir):
+    from tallyline.streaming.marts import stream_settlement_report
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    for name in ("order_docs", "bonus_outbox"):
+        _, paths = _split(spark, small_dir, name, 2)
+        _arrive(spark, paths, folder, name)
+    for name in ("restaurant_docs", "user_docs", "courier_feed", "delivery_feed", "bonus_users", "bonus_ranks"):
+        SourceTables(spark, small_dir).read(name).write.parquet(f"{folder}/{name}.parquet")
+    refresh = WarehouseRefresh(SourceTables(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="stream-wh-")))
+    streamed = stream_settlement_report(spark, folder, refresh, tempfile.mkdtemp(prefix="stream-ck-"),
+                                        max_files_per_trigger=1)
+    batch = jobs.settlement_report(spark, small_dir)
+    cols = [c for c in batch.columns if c != "restaurant_id"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
