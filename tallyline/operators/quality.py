@@ -7,7 +7,7 @@ fail (the default) or quarantine them and carry on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,13 +76,3 @@ def raise_on_violations(violations: DataFrame, what: str) -> None:
     first = violations.limit(5).collect()
     if first:
         raise RuleViolation(f"{what}: rows break rules, e.g. {[tuple(r) for r in first]}")
-
-
-def count_by(violations: DataFrame, rule_col: str = "rule") -> DataFrame:
-    """Violations per rule, for monitoring."""
-    return violations.groupBy(rule_col).agg(F.count(F.lit(1)).cast("long").alias("violations"))
-
-
-def project_rules(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct violation rows on the given columns."""
-    return df.select(*columns).distinct()

@@ -85,11 +85,6 @@ DETAIL_DEPENDS = {
     "fct_product_sales": ["dm_orders", "dm_products"],
 }
 
-MART_DEPENDS = {
-    "dm_settlement_report": ["fct_product_sales", "dm_orders", "dm_restaurants"],
-    "courier_payouts": ["fct_delivery", "dm_deliveries", "dm_courier"],
-}
-
 MART_KEYS = {
     "dm_settlement_report": ["restaurant_id", "settlement_date"],
     "courier_payouts": ["courier_id", "settlement_year", "settlement_month"],
@@ -220,6 +215,9 @@ class WarehouseRefresh:
                 return run
             self.save_cursor(wf, {"last_loaded_ts": _fmt_cursor_ts(cut)})
             run.batches.append((rows_read, cut))
+            if self.document_cap is None:
+                # One uncapped batch took everything newer than the cursor.
+                return run
 
     def _log_restaurant_versions(self, batch: DataFrame) -> None:
         """Keep every restaurant version landed: product history needs menus the latest version dropped."""

@@ -97,11 +97,6 @@ def any_bad_number(value: Column, fields: tuple[str, ...]) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def feed_reasons(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
-    """Feed records with canonical text and the reason each undecodable one is quarantined."""
-    return decode_feed(feed, numbers)
-
-
 def feed_quarantine(feed: DataFrame, source_table: str, numbers: tuple[str, ...] = ()) -> DataFrame:
     """``source_table, record_key, reason`` for feed bodies that cannot be staged; the key is the body."""
     return (decode_feed(feed, numbers).where(F.col("reason").isNotNull())

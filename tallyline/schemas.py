@@ -86,13 +86,6 @@ SOURCES: dict[str, StructType] = {
 
 # ---------------------------------------------------------------- staging layer
 
-STG_DOCUMENTS = {
-    "ordersystem_orders": ORDER_DOCS,
-    "ordersystem_restaurants": RESTAURANT_DOCS,
-    "ordersystem_users": USER_DOCS,
-}
-
-
 def staged_documents(doc_schema: StructType) -> StructType:
     """A staged document: canonical JSON text plus the typed document at full precision."""
     return _struct(("id", LongType()), ("object_id", StringType()), ("object_value", StringType()),
