@@ -11,6 +11,11 @@ from importlib import resources
 REFERENCE_QUERIES = (
     "canonical_documents",
     "courier_payouts",
+    "load_dm_courier",
+    "load_dm_deliveries",
+    "load_dm_delivery_address",
+    "load_dm_delivery_ts",
+    "load_fct_delivery",
     "settlement_report",
     "stage_bonus_events",
     "stage_bonus_ranks",
