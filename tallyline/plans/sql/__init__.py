@@ -12,6 +12,9 @@ REFERENCE_QUERIES = (
     "canonical_documents",
     "courier_payouts",
     "load_dm_courier",
+    "load_dm_restaurants",
+    "load_dm_timestamps",
+    "load_dm_users",
     "load_dm_deliveries",
     "load_dm_delivery_address",
     "load_dm_delivery_ts",
@@ -20,6 +23,9 @@ REFERENCE_QUERIES = (
     "stage_bonus_events",
     "stage_bonus_ranks",
     "stage_bonus_users",
+    "stage_order_documents",
+    "stage_restaurant_documents",
+    "stage_user_documents",
     "tiered_courier_fee",
 )
 
