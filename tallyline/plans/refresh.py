@@ -520,17 +520,19 @@ class WarehouseRefresh:
         failed = {t: r.error for t, r in results.items() if r.error}
         if failed:
             raise RuleViolation(f"staging failed: {failed}")
-        self.write_payload_quarantine()
-        self.run_detail()
+        # The payload quarantine reads only the sources, so it runs beside the detail loads.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            quarantine = pool.submit(self.write_payload_quarantine)
+            self.run_detail()
+            quarantine.result()
         self.run_marts()
         return self.layer_report()
 
     def layer_report(self, layers: Iterable[str] = ("stg", "dds", "cdm")) -> DataFrame:
         """``layer, table_name, row_count`` of every layer table written."""
         from tallyline.schemas import LAYERS
-        rows = []
-        for layer in layers:
-            for table in LAYERS[layer]:
-                if self.wh.exists(layer, table):
-                    rows.append((layer, table, self.wh.row_count(layer, table)))
+        written = [(layer, table) for layer in layers for table in LAYERS[layer] if self.wh.exists(layer, table)]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            counts = list(pool.map(lambda lt: self.wh.row_count(*lt), written))
+        rows = [(layer, table, n) for (layer, table), n in zip(written, counts)]
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
