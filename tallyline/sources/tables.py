@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyline.schemas import SOURCES
 from tallyline.session import apply_session_conf
 
+# Scans up to this planned size may be spread over the cores when they arrive in too few partitions.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
 # The change-time column of each source; a cut-off keeps rows at or before it.
 CHANGE_TIME = {
     "order_docs": "update_ts",
@@ -72,15 +75,20 @@ class SourceTables:
         return self.read("delivery_feed")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came back in fewer partitions than the cluster has cores.
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan that came back in fewer partitions than the cluster has cores.
 
     A small source in one file and row group is read by one task, which would
     then parse all of its JSON alone. Such a scan is redistributed round-robin
-    over the default parallelism; a large scan already has enough splits and is
-    left as it is, so no shuffle is added where the data is big.
+    over the default parallelism. Only scans whose planned size is at most
+    ``max_bytes`` qualify, so a large table is never shuffled for this; it
+    already has enough splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return df
+    return df.repartition(cores) if size <= max_bytes else df
