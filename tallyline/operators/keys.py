@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyline.session import shared_dir
+from tallyline.session import planned_bytes, shared_dir
 
 _BUCKET = "_key_bucket"
 _OFFSET = "_key_offset"
@@ -47,9 +47,8 @@ def bucket_count(df: DataFrame) -> int:
     how finely the numbering is spread, never which ids rows get.
     """
     limit = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
+    size = planned_bytes(df)
+    if size is None:
         return limit
     return max(1, min(limit, math.ceil(size / BUCKET_BYTES)))
 

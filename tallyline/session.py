@@ -67,3 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, for one run's written tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def planned_bytes(df) -> int | None:
+    """Catalyst's estimate of a DataFrame's size in bytes (no job runs), or None if unavailable."""
+    try:
+        value = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return None
+    return int(value if isinstance(value, int) else value.toString())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import SOURCES
-from tallyline.session import apply_session_conf
+from tallyline.session import apply_session_conf, planned_bytes
 
 # Scans up to this planned size may be spread over the cores when they arrive in too few partitions.
 SPREAD_MAX_BYTES = 256 * 1024 * 1024
@@ -87,8 +87,5 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return df
-    return df.repartition(cores) if size <= max_bytes else df
+    size = planned_bytes(df)
+    return df.repartition(cores) if size is not None and size <= max_bytes else df
