@@ -10,6 +10,7 @@ from importlib import resources
 
 REFERENCE_QUERIES = (
     "canonical_documents",
+    "courier_delivery_fees",
     "courier_payouts",
     "load_dm_courier",
     "load_dm_restaurants",
