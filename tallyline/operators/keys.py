@@ -80,7 +80,9 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "i
     # One row per bucket: its size is bounded by the bucket count, not by the data.
     offset_df = spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} long")
     window = Window.partitionBy(_BUCKET).orderBy(*order_cols)
-    numbered = (staged.join(F.broadcast(offset_df), _BUCKET)
+    # One partition per bucket, so the window needs no further exchange.
+    by_bucket = staged.repartition(len(offsets), _BUCKET)
+    numbered = (by_bucket.join(F.broadcast(offset_df), _BUCKET)
                 .withColumn(id_col, (F.col(_OFFSET) + F.row_number().over(window)).cast("long")))
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
