@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checksum of the edges reach the driver.
     """
     before = None
-    edges = edges.where("a <> b")
+    edges = stored(edges.where("a <> b"), "links")
     while True:
         edges = stored(_small_star(_large_star(edges)), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

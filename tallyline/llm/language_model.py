@@ -75,7 +75,7 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
             table[:, old] -= before
             table[old, old] -= itself
             # Likelihood of the table with the word in each class, up to what all share.
-            rows, columns = table.sum(1), table.sum(0)
+            rows, columns = table.sum(1) + before, table.sum(0) + after
             change = ((gain(table + after) - gain(table)).sum(1) + (gain(table.T + before) - gain(table.T)).sum(1))
             own = np.diag(table)
             change += (gain(own + after + before + itself) - gain(own + after) - gain(own + before) + gain(own))

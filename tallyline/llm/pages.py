@@ -151,6 +151,9 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+TEXT_FEATURES = 8
+
+
 def text_features(block: Block) -> list[float]:
     """What a block's text alone says, for the classifier."""
     n, words = len(block.text), block.text.count(" ") + 1
@@ -273,7 +276,7 @@ def learn_text_weights(pages: DataFrame, sample_pages: int = 500) -> np.ndarray:
     rows = map_texts(sample, F.col("html"), [F.col("page_id")], compute, "x array<double>, y array<double>").collect()
     rows.sort(key=lambda r: (r["page_id"], r["x"]))
     y = np.array([v for r in rows for v in r["y"]])
-    return fit_text_weights(np.array([v for r in rows for v in r["x"]]).reshape(len(y), -1), y)
+    return fit_text_weights(np.array([v for r in rows for v in r["x"]]).reshape(-1, TEXT_FEATURES), y)
 
 
 def extract_pages(pages: DataFrame, sample_pages: int = 500) -> DataFrame:

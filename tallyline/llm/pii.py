@@ -38,6 +38,9 @@ LOOK_ALIKES = str.maketrans(
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
            "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
+# Endings that make "name at host dot ending" an address rather than a sentence.
+TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|eu|uk|de|fr|es|it|nl|ch|at|ru|in|us|ca|au|jp|cn|br"
+
 _INVISIBLE = "​-‏⁠﻿­"
 _FOREIGN = re.compile("[Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९․。﹒﹫"
                       f"！-～{_INVISIBLE}]")
@@ -45,7 +48,7 @@ _NUMBER_WORD = "|".join(SPELLED)
 _SPELLED_RUN = re.compile(rf"\b(?:{_NUMBER_WORD})(?:[ -]+(?:{_NUMBER_WORD})){{3}}\b", re.I)
 _REWRITE = re.compile(
     rf"(?P<gone>[{_INVISIBLE}]+)"
-    r"|(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|(?<=[\w%+-])\sat\s(?=[a-z0-9-]+(?:\s?[\[({<]?\s?dot\s?[\])}>]?\s?[a-z0-9-]+)+))"
+    rf"|(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|(?<=[\w%+-])\sat\s(?=[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*?\sdot\s(?:{TOP_DOMAINS})\b))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<=[a-z0-9-])\sdot\s(?=[a-z0-9-]))"
     rf"|(?P<plus>\bplus[ -]+(?=(?:{_NUMBER_WORD})\b))"
     rf"|(?P<digits>\b(?:{_NUMBER_WORD})(?:[ -]+(?:{_NUMBER_WORD}))+\b)", re.I)

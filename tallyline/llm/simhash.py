@@ -23,6 +23,8 @@ from tallyline.llm.gray_index import GrayIndex
 from tallyline.llm.tables import map_texts, read_table, stored
 
 SEED = 42
+# Fingerprints indexed together; those that share their blocks always are, however many.
+INDEXED_TOGETHER = 256
 # Bits set in each byte value, lowest bit first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _LANES = np.arange(8, dtype=np.int64) * 256
@@ -76,20 +78,25 @@ def near_links(distinct: DataFrame, distance: int = 4, blocks: int = 5) -> DataF
     search: 5 suit up to some hundred million distinct fingerprints, 6 or 7 more.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        parts = [tuple(column.to_numpy() for column in b.columns) for b in batches if b.num_rows]
         if not parts:
             return
-        choice, bits = (np.concatenate(column) for column in zip(*parts))
-        for number in np.unique(choice):
-            index = GrayIndex(bits[choice == number].view(np.uint64))
+        choice, shared, bits = (np.concatenate(column) for column in zip(*parts))
+        order = np.lexsort([shared, choice])
+        choice, shared, bits = choice[order], shared[order], bits[order]
+        # Cut between keys, about every INDEXED_TOGETHER fingerprints, and between choices.
+        key = np.flatnonzero(np.concatenate([[True], (np.diff(shared) != 0) | (np.diff(choice) != 0)]))
+        lot = key // INDEXED_TOGETHER + choice[key].astype(np.int64) * len(bits)
+        for codes in np.split(bits, key[1:][np.diff(lot) != 0]):
+            index = GrayIndex(codes.view(np.uint64))
             first = index.linked(distance)
             linked = np.flatnonzero(first != np.arange(len(first)))
-            codes = index.codes.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(codes[linked]), pa.array(codes[first[linked]])], names=["a", "b"])
+            found = index.codes.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found[linked]), pa.array(found[first[linked]])], names=["a", "b"])
 
     keyed = (distinct.select("bits", F.explode(_blocks_of(F.col("bits"), blocks, distance)).alias("block"))
              .select(F.col("block.choice").alias("choice"), "bits", F.col("block.shared").alias("shared")))
-    return (keyed.repartition("choice", "shared").select("choice", "bits")
+    return (keyed.repartition("choice", "shared").select("choice", "shared", "bits")
             .mapInArrow(search, "a long, b long").distinct())
 
 
