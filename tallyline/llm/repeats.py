@@ -71,18 +71,18 @@ def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
 def phrases(text: bytes, length: int) -> dict[str, np.ndarray]:
     """Cut a text into phrases, each standing for ``strings`` successive strings of ``length`` bytes from ``start``.
 
-    ``trigger`` is the hash of the half-length string that caused the phrase,
+    ``trigger`` is the hash of the shorter string that caused the phrase,
     ``phrase`` the hash of all its bytes. Shorter texts have no phrases.
     """
-    half, found = length // 2, []
+    short, found = max(1, 3 * length // 8), []
     raw = np.frombuffer(text, np.uint8)
     for offset in range(0, len(raw) - length + 1, PARSED_AT_ONCE):
         part = raw[offset: offset + PARSED_AT_ONCE + length - 1]
-        triggers = RollingHash(part).windows(half)
+        triggers = RollingHash(part).windows(short)
         mixed = (triggers ^ (triggers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         # Of equal hashes the last counts, so each phrase has one trigger position.
         keys = (mixed & ~_LOW) | (_LOW - np.arange(len(mixed), dtype=np.uint64))
-        least = _sliding_least(keys, length - half + 1)
+        least = _sliding_least(keys, length - short + 1)
         start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         strings = np.diff(np.append(start, len(least)))
         at = (_LOW - (least[start] & _LOW)).astype(np.int64)
@@ -126,8 +126,8 @@ def _dictionary_entries(texts: DataFrame, wanted: DataFrame, length: int) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=names)
 
     names = ["row", "row_bytes", "start", "trigger", "crowded", "entry"]
-    # A left join, like the one that removes the repeats, so that both use one shuffle of the texts.
-    joined = texts.join(places, ["row", "row_bytes"], "left").select("row", "row_bytes", "text", "places")
+    # A left join of the same columns as the one that removes the repeats, so that both use one shuffle of the texts.
+    joined = texts.join(places, ["row", "row_bytes"], "left").select("row", "row_bytes", "text", "places", "doc_id")
     return joined.mapInArrow(cut, "row long, row_bytes long, start long, trigger long, crowded boolean, entry binary")
 
 
