@@ -68,11 +68,11 @@ def stage_user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir, "ordersystem_orders", document_cap=DEFAULT_DOCUMENT_CAP)
+    return _staged(spark, source_dir, "ordersystem_orders")
 
 
 def stage_bonus_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir, "bonussystem_ranks", rank_batch=1)
+    return _staged(spark, source_dir, "bonussystem_ranks")
 
 
 def stage_bonus_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -475,5 +475,4 @@ def conform_delivery_measures(spark: SparkSession, source_dir: str) -> DataFrame
     latest = latest_deliveries(values)
     target = StructType([StructField("delivery_id", StringType()), StructField("sum", IntegerType()),
                          StructField("rate", IntegerType()), StructField("tip_sum", IntegerType())])
-    rounded = latest.select("delivery_id", *[F.round(F.col(c), 0).alias(c) for c in ("sum", "rate", "tip_sum")])
-    return conform_types(rounded, target)
+    return conform_types(latest, target)

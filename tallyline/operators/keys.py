@@ -12,21 +12,17 @@ position is the key's rank in the whole input.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyline.session import planned_bytes, shared_dir
+from tallyline.session import shared_dir
 
 _BUCKET = "_key_bucket"
 _OFFSET = "_key_offset"
 
-# Planned input bytes per key bucket; a bucket is numbered by one task.
-BUCKET_BYTES = 64 * 1024 * 1024
-
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -40,32 +36,20 @@ def max_id(df: DataFrame | None, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Key buckets for ``df``: its planned size over ``BUCKET_BYTES``, at most the shuffle partitions.
-
-    The size is Catalyst's estimate, so no job runs to get it; it only decides
-    how finely the numbering is spread, never which ids rows get.
-    """
-    limit = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    size = planned_bytes(df)
-    if size is None:
-        return limit
-    return max(1, min(limit, math.ceil(size / BUCKET_BYTES)))
-
-
 def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "id", start: int = 0,
                buckets: int | None = None) -> DataFrame:
     """Number the rows of ``df`` ``start + 1, start + 2, …`` in ``order_by`` order.
 
     ``order_by`` must identify rows uniquely (a natural key), so the numbering is
-    deterministic. The id column is placed first.
+    deterministic. The id column is placed first. ``buckets`` ranges of keys are
+    numbered side by side; unless given, adaptive execution sizes them by the
+    bytes it measures, from as many as there are shuffle partitions.
     """
     spark = df.sparkSession
     order_cols = _order_columns(order_by)
-    if buckets is None:
-        buckets = bucket_count(df)
     path = shared_dir(spark, "key-buckets")
-    (df.repartitionByRange(buckets, *order_cols)
+    dealt = df.repartitionByRange(buckets, *order_cols) if buckets else df.repartitionByRange(*order_cols)
+    (dealt
      .withColumn(_BUCKET, F.spark_partition_id())
      .write.parquet(path))
     bucketed = StructType(list(df.schema.fields) + [StructField(_BUCKET, IntegerType())])

@@ -5,10 +5,11 @@ table as a DataFrame; the caller writes it to a fresh location. Each merge is
 one shuffle: target and batch rows are unioned, grouped on the merge key, and
 one row per key is picked by a priority, the same way ``MERGE`` would resolve
 it. Rows that arrive without an id get the next surrogate ids in natural-key
-order. None of the merges deletes a row.
+order. Only a merge told to ``drop_absent`` deletes rows.
 
 The batch must hold at most one row per merge key (the loaders deduplicate
-first), and NULL keys never match, as with SQL unique keys.
+first), and NULL keys never match, as with SQL unique keys: such rows stay
+apart, and only rows that are equal in every column count once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _SRC = "_merge_src"
 _PICK = "_merge_pick"
 _KEEP = "_merge_keep"
 _OLD = "_merge_old"
+_APART = "_merge_apart"
 
 
 def _finish(merged: DataFrame, target: DataFrame | None, columns: Sequence[str], order_by, id_col: str | None):
@@ -40,12 +42,13 @@ def _finish(merged: DataFrame, target: DataFrame | None, columns: Sequence[str],
 def pick_per_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                  batch_priority: Column, target_priority: Column | None = None,
                  keep_from_target: Sequence[str] = ("id",), order_by: Sequence[str | Column] | None = None,
-                 id_col: str | None = "id") -> DataFrame:
+                 id_col: str | None = "id", drop_absent: bool = False) -> DataFrame:
     """Union target and batch, keep the highest-priority row per key.
 
     Columns in ``keep_from_target`` (such as the surrogate id, or a first-seen
     time) keep the target's value whenever the key already exists; the rest
-    come from the winning row. Rows new to the target get fresh ids.
+    come from the winning row. Rows new to the target get fresh ids. With
+    ``drop_absent`` the batch is the whole table: keys it lacks are removed.
     """
     keys = list(keys)
     columns = list(target.columns) if target is not None else ([id_col] if id_col else []) + \
@@ -65,7 +68,12 @@ def pick_per_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     if keep:
         # Kept columns come from the stored row whenever there is one.
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in keep]), F.col(_OLD)).alias(_KEEP))
-    grouped = union.groupBy(*keys).agg(*aggs)
+    aggs.append(F.min(_OLD).alias(_OLD))
+    missing = F.greatest(*[F.col(c).isNull() for c in keys], F.lit(False))
+    apart = F.when(missing, F.xxhash64(*[F.col(c) for c in columns if c != id_col])).alias(_APART)
+    grouped = union.groupBy(*keys, apart).agg(*aggs)
+    if drop_absent:
+        grouped = grouped.where(F.col(_OLD) == 0)
     flat = grouped.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in rest],
                           *[F.col(f"{_KEEP}.{c}").alias(c) for c in keep])
     return _finish(flat, target, columns, order_by or keys, id_col if id_col in columns else None)
@@ -73,12 +81,13 @@ def pick_per_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
            keep_from_target: Sequence[str] = ("id",), order_by: Sequence[str | Column] | None = None,
-           id_col: str | None = "id") -> DataFrame:
+           id_col: str | None = "id", drop_absent: bool = False) -> DataFrame:
     """Insert new keys; overwrite the other columns of existing keys, NULLs included.
 
-    ``keep_from_target`` columns (the id by default) survive an update.
+    ``keep_from_target`` columns (the id by default) survive an update. With
+    ``drop_absent``, stored keys that the batch lacks are removed.
     """
-    return pick_per_key(target, batch, keys, F.lit(1), F.lit(0), keep_from_target, order_by, id_col)
+    return pick_per_key(target, batch, keys, F.lit(1), F.lit(0), keep_from_target, order_by, id_col, drop_absent)
 
 
 def insert_if_absent(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 
 class RuleViolation(Exception):
@@ -55,8 +55,9 @@ def orphan_rows(child: DataFrame, child_key: Column, reference: Column, parent:
 def conform_types(df: DataFrame, schema: StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Cast every column to its declared type (ANSI casts fail on overflow) and fill omitted columns.
 
-    Decimal columns are rounded half up to their scale before the cast; a
-    column the input lacks takes its default, or NULL.
+    Values are rounded half up to the scale of a decimal column and to whole
+    numbers for an integer column before the cast; a column the input lacks
+    takes its default, or NULL.
     """
     defaults = defaults or {}
     out = []
@@ -65,6 +66,8 @@ def conform_types(df: DataFrame, schema: StructType, defaults: Mapping[str, Colu
             col = F.col(f"`{field.name}`")
             if field.dataType.typeName() == "decimal":
                 col = F.round(col, field.dataType.scale)
+            elif isinstance(field.dataType, IntegralType) and isinstance(df.schema[field.name].dataType, FractionalType):
+                col = F.round(col, 0)
             out.append(col.cast(field.dataType).alias(field.name))
         else:
             out.append(defaults.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name))

@@ -73,7 +73,7 @@ def unique_key_violations(sources: SourceTables) -> DataFrame:
              .select(F.col("_id").alias("restaurant"), F.col("item._id").alias("product")))
     many_menus = unique_violations(menus, F.col("product"), "product_on_many_menus", counted=F.col("restaurant"))
     lines = sale_lines(sources.bonus_outbox())
-    repeat = unique_violations(lines, F.concat_ws("/", F.col("event_id").cast("string"), "product_key"),
+    repeat = unique_violations(lines, F.concat(F.col("event_id").cast("string"), F.lit("/"), "product_key"),
                                "sale_product_repeat")
     return _union([bonus_users, per_order, order_second, status_tie, many_menus, repeat])
 

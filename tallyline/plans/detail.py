@@ -58,12 +58,12 @@ def _active_to() -> Column:
 # ---------------------------------------------------------------- order-system dimensions
 
 def load_dm_users(stg_users: DataFrame, stored: DataFrame | None = None) -> Load:
-    """Users whose latest login and name are both present, under their staging ids."""
+    """Users whose latest login and name are both present, under their staging ids; others are removed."""
     users = stg_users.select("id", F.col("object_id").alias("user_id"),
                              F.col("object_doc.login").alias("user_login"),
                              F.col("object_doc.name").alias("user_name"))
     good = users.where(F.col("user_login").isNotNull() & F.col("user_name").isNotNull())
-    return Load(upsert(stored, good, ["id"], keep_from_target=(), id_col=None))
+    return Load(upsert(stored, good, ["id"], keep_from_target=(), id_col=None, drop_absent=True))
 
 
 def load_dm_restaurants(stg_restaurants: DataFrame, stored: DataFrame | None = None) -> Load:
@@ -209,7 +209,10 @@ def load_dm_deliveries(stg_deliveries: DataFrame, dm_courier: DataFrame, dm_deli
 
 def load_fct_delivery(stg_deliveries: DataFrame, dm_deliveries: DataFrame, stored: DataFrame | None = None,
                       latest: DataFrame | None = None) -> Load:
-    """Amount, rating and tip of each known delivery, rounded half away from zero to integers."""
+    """Amount, rating and tip of each known delivery, rounded half away from zero to integers.
+
+    A delivery whose latest record lacks a measure is rejected, and removed if it was stored.
+    """
     latest = latest if latest is not None else latest_deliveries(stg_deliveries)
     known = latest.join(dm_deliveries.select(F.col("id").alias("delivery_id_sk"),
                                              F.col("delivery_key").alias("delivery_id")), "delivery_id")
@@ -219,7 +222,7 @@ def load_fct_delivery(stg_deliveries: DataFrame, dm_deliveries: DataFrame, store
     rows = known.where(complete).select(
         F.col("delivery_id_sk").alias("delivery_id"), F.col("delivery_id").alias("delivery_key"),
         whole(F.col("sum")).alias("sum"), whole(F.col("rate")).alias("rate"), whole(F.col("tip_sum")).alias("tip_sum"))
-    merged = upsert(stored, rows, ["delivery_id"], order_by=["delivery_key"])
+    merged = upsert(stored, rows, ["delivery_id"], order_by=["delivery_key"], drop_absent=True)
     return Load(merged.select("id", "delivery_id", "delivery_key", "sum", "rate", "tip_sum"),
                 _rejects(rejects, "fct_delivery"))
 
@@ -240,7 +243,8 @@ def load_dm_orders(stg_orders: DataFrame, latest_delivery_values: DataFrame, dm_
 
     The order time is the timestamp row whose time, rounded half up to whole
     seconds, equals the latest status time so rounded (lowest order id on a
-    tie). Orders with no statuses vanish; unresolved ones are rejected.
+    tie). Orders with no statuses vanish; unresolved ones are rejected. Neither
+    stays in the table if an earlier load stored it.
     """
     orders = (stg_orders.where(F.size("object_doc.statuses") > 0)
               .select(F.col("object_id").alias("order_key"), F.col("object_doc.user.id").alias("user_key"),
@@ -273,7 +277,7 @@ def load_dm_orders(stg_orders: DataFrame, latest_delivery_values: DataFrame, dm_
     good = resolved.where(rules["order_user_known"] & rules["order_restaurant_known"] & rules["order_timestamp_match"])
     cols = ["order_key", "order_status", "order_ts", "user_key", "restaurant_key", "delivery_key", "user_id",
             "restaurant_id", "timestamp_id", "delivery_id"]
-    merged = upsert(stored, good.select(*cols), ["order_key"], order_by=["order_key"])
+    merged = upsert(stored, good.select(*cols), ["order_key"], order_by=["order_key"], drop_absent=True)
     return Load(merged.select("id", *cols), rejects)
 
 
@@ -323,8 +327,9 @@ def load_fct_product_sales(stg_events: DataFrame, dm_orders: DataFrame, dm_produ
                                                                  ["event_id", *amounts]]))
     measured = (latest.join(products, "product_key")
                 .select("product_id", "order_id", "restaurant_key", "product_key", "order_key", "event_id",
-                        F.col("quantity").cast("int").alias("count"), cents(F.col("price")).alias("price"),
-                        cents(F.col("price") * F.col("quantity")).alias("total_sum"),
+                        whole(F.col("quantity")).alias("count"), cents(F.col("price")).alias("price"),
+                        # A whole quantity keeps every fraction digit of the product until it is rounded.
+                        cents(F.col("price") * F.round("quantity", 0).cast("decimal(10,0)")).alias("total_sum"),
                         cents(F.col("bonus_payment")).alias("bonus_payment"),
                         cents(F.col("bonus_grant")).alias("bonus_grant")))
     measures = ["count", "price", "total_sum", "bonus_payment", "bonus_grant"]
@@ -335,7 +340,8 @@ def load_fct_product_sales(stg_events: DataFrame, dm_orders: DataFrame, dm_produ
                 .select(F.concat_ws("/", F.col("event_id").cast("string"), "product_key").alias("record_key"),
                         F.lit("sale_measure_non_negative").alias("rule")))
     good = measured.where(non_negative).drop("event_id")
-    merged = upsert(stored, good, ["product_id", "order_id"], order_by=["restaurant_key", "product_key", "order_key"])
+    merged = upsert(stored, good, ["product_id", "order_id"], order_by=["restaurant_key", "product_key", "order_key"],
+                    drop_absent=True)
     cols = ["id", "product_id", "order_id", "restaurant_key", "product_key", "order_key", *measures]
     return Load(merged.select(*cols), _rejects(unknown_product.unionByName(negative).distinct(), "fct_product_sales"))
 

@@ -450,15 +450,16 @@ class WarehouseRefresh:
         """
         wanted = detail_closure(tables) if tables is not None else [t for t, *_ in DETAIL_LOADS]
         rejects: dict[str, DataFrame | None] = {}
-        audits: dict[str, dict] = {}
         specs = {t: (wf, src, col) for t, wf, src, col in DETAIL_LOADS}
 
         def load_one(table: str) -> None:
             wf, source_table, column = specs[table]
             load = self.detail_load(table)
+            if not self.quarantine and load.rejects is not None:
+                raise_on_violations(load.rejects, table)
             self.wh.write("dds", table, load.rows)
             rejects[table] = load.rejects
-            audits[wf] = self.audit(source_table, column)
+            self.save_audits({wf: self.audit(source_table, column)})
 
         uses_deliveries = {"dm_delivery_address", "dm_delivery_ts", "dm_deliveries", "fct_delivery", "dm_orders"}
         if uses_deliveries & set(wanted):
@@ -470,15 +471,12 @@ class WarehouseRefresh:
             else:
                 for table in level:
                     load_one(table)
-        self.save_audits(audits)
         found = [r for r in rejects.values() if r is not None]
         if found:
             union = found[0]
             for r in found[1:]:
                 union = union.unionByName(r)
             self.wh.write("quarantine", "detail_rules", union.distinct())
-            if not self.quarantine:
-                raise_on_violations(self.wh.read("quarantine", "detail_rules"), "detail loads")
         return rejects
 
     # ------------------------------------------------------------ marts
@@ -496,6 +494,8 @@ class WarehouseRefresh:
 
         def build(name: str) -> None:
             result = self.mart(name)
+            if not self.quarantine:
+                raise_on_violations(result.violations, name)
             stored = self.wh.read_or_none("cdm", name)
             fresh = result.rows
             if mode == "merge" and stored is not None:
@@ -510,8 +510,6 @@ class WarehouseRefresh:
         for v in all_violations[1:]:
             union = union.unionByName(v)
         self.wh.write("quarantine", "mart_rules", union)
-        if not self.quarantine:
-            raise_on_violations(self.wh.read("quarantine", "mart_rules"), "marts")
 
     # ------------------------------------------------------------ whole refresh
     def run(self) -> DataFrame:

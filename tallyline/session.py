@@ -67,23 +67,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, for one run's written tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def _as_int(value) -> int:
-    return int(value if isinstance(value, int) else value.toString())
-
-
-def planned_bytes(df) -> int | None:
-    """Catalyst's estimate of a DataFrame's size in bytes (no job runs), or None if unavailable.
-
-    Without cost-based statistics a join is estimated at the product of its
-    inputs, so the estimate is capped by the total size of the plan's scans.
-    """
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan()
-        estimate = _as_int(plan.stats().sizeInBytes())
-        leaves = plan.collectLeaves()
-        scanned = sum(_as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    except Exception:
-        return None
-    return min(estimate, scanned) if scanned > 0 else estimate

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import SOURCES
-from tallyline.session import apply_session_conf, planned_bytes
-
-# Scans up to this planned size may be spread over the cores when they arrive in too few partitions.
-SPREAD_MAX_BYTES = 256 * 1024 * 1024
+from tallyline.session import apply_session_conf
 
 # The change-time column of each source; a cut-off keeps rows at or before it.
 CHANGE_TIME = {
@@ -47,8 +44,7 @@ class SourceTables:
         column = CHANGE_TIME.get(name)
         if self.cutoff is not None and column is not None:
             df = df.where(F.col(column) <= F.lit(self.cutoff).cast("timestamp_ntz"))
-        return spread(df)
-
+        return df
 
     def order_docs(self) -> DataFrame:
         return self.read("order_docs")
@@ -73,19 +69,3 @@ class SourceTables:
 
     def delivery_feed(self) -> DataFrame:
         return self.read("delivery_feed")
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that came back in fewer partitions than the cluster has cores.
-
-    A small source in one file and row group is read by one task, which would
-    then parse all of its JSON alone. Such a scan is redistributed round-robin
-    over the default parallelism. Only scans whose planned size is at most
-    ``max_bytes`` qualify, so a large table is never shuffled for this; it
-    already has enough splits.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = planned_bytes(df)
-    return df.repartition(cores) if size is not None and size <= max_bytes else df

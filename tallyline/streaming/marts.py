@@ -3,13 +3,11 @@
 Both feeds (or the order snapshots and the outbox) are read as one stream by
 unioning them under a common envelope, so a single checkpoint covers both and
 micro-batches are handled one at a time. Each micro-batch is merged into
-staging and the detail tables the mart depends on are refreshed (their merges
-are idempotent). Then only the mart groups the batch touches are restated:
-the groups its deliveries, couriers, orders or events fell in before the
-batch and fall in after it. Those groups are recomputed and replace their
-stored rows; a group no longer produced disappears. Nothing is discarded for
-being late: a delivery fetched weeks after its month, or a correction of an
-old order, restates that month or day.
+staging, then the detail tables and the mart are derived from all that has
+been staged. Every step depends only on what is stored before it, so a batch
+that is replayed after a stop between any two writes ends in the same mart.
+Nothing is discarded for being late: a delivery fetched weeks after its month,
+or an order that only now finds its match, restates its month or day.
 """
 
 from __future__ import annotations
@@ -17,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans import marts, staging
 from tallyline.plans.refresh import WarehouseRefresh, detail_closure
 from tallyline.schemas import BONUS_OUTBOX, ORDER_DOCS
-from tallyline.session import shared_dir
 from tallyline.sources.warehouse import Warehouse
 from tallyline.streaming.ingest import StreamingStaging, run_stream, stream_table
 
@@ -35,58 +31,6 @@ def _envelope(stream: DataFrame, kind: str, fields: dict[str, object]) -> DataFr
     return stream.select(*cols)
 
 
-PAYOUT_GROUP = ["courier_id", "settlement_year", "settlement_month"]
-SETTLEMENT_GROUP = ["restaurant_key", "settlement_date"]
-
-
-def _version(wh: Warehouse, table: str) -> DataFrame | None:
-    v = wh.latest("dds", table)
-    return None if v is None else wh.read("dds", table, v)
-
-
-def _replace_groups(wh: Warehouse, mart: str, fresh: DataFrame, affected: DataFrame, keys: list[str]) -> None:
-    """Replace the stored rows of the affected groups with their recomputed rows."""
-    stored = wh.read_or_none("cdm", mart)
-    kept = None if stored is None else stored.join(affected, keys, "left_anti")
-    wh.write("cdm", mart, fresh if kept is None else kept.unionByName(fresh.select(*kept.columns)))
-
-
-def payout_groups(fct_delivery: DataFrame | None, dm_deliveries: DataFrame | None, delivery_keys: DataFrame,
-                  courier_keys: DataFrame) -> DataFrame | None:
-    """Payout groups of the given deliveries, and of every delivery of the given couriers."""
-    if fct_delivery is None or dm_deliveries is None:
-        return None
-    paid = marts.paid_deliveries(fct_delivery, dm_deliveries).where(F.col("courier_id").isNotNull())
-    of_couriers = dm_deliveries.join(courier_keys, "courier_key").select("delivery_key")
-    touched = delivery_keys.unionByName(of_couriers)
-    return paid.join(touched, "delivery_key", "left_semi").select(*PAYOUT_GROUP).distinct()
-
-
-def settlement_groups_of(fct_product_sales: DataFrame | None, dm_orders: DataFrame | None,
-                         order_keys: DataFrame) -> DataFrame | None:
-    """Settlement groups the sales lines of the given orders fall in."""
-    if fct_product_sales is None or dm_orders is None:
-        return None
-    orders = dm_orders.select(F.col("id").alias("order_id"), F.to_date("order_ts").alias("settlement_date"))
-    lines = fct_product_sales.join(order_keys, "order_key", "left_semi").join(orders, "order_id")
-    return lines.select(*SETTLEMENT_GROUP).distinct()
-
-
-def _record_keys(feed: DataFrame, field: str, alias: str) -> DataFrame:
-    """Distinct non-null values of one field of the decodable records in a feed batch."""
-    decoded = staging.decode_feed(feed).where(F.col("data").isNotNull())
-    value = staging.text_fields(F.parse_json(F.col("data")), (field,))[field]
-    return decoded.select(value.alias(alias)).where(F.col(alias).isNotNull()).distinct()
-
-
-def _union_groups(*groups: DataFrame | None) -> DataFrame:
-    present = [g for g in groups if g is not None]
-    out = present[0]
-    for g in present[1:]:
-        out = out.unionByName(g)
-    return out.distinct()
-
-
 def stream_courier_payouts(spark: SparkSession, folder: str, refresh: WarehouseRefresh, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the payout mart equal to the payouts over every feed record processed so far."""
@@ -100,21 +44,10 @@ def stream_courier_payouts(spark: SparkSession, folder: str, refresh: WarehouseR
 
     def handle(batch: DataFrame, epoch: int) -> None:
         parts = {kind: batch.where(F.col("kind") == F.lit(kind)).select("record.*") for kind in feeds}
-        keys = {"delivery": _record_keys(parts["delivery"], "delivery_id", "delivery_key"),
-                "courier": _record_keys(parts["courier"], "_id", "courier_key")}
-        before = payout_groups(_version(wh, "fct_delivery"), _version(wh, "dm_deliveries"), keys["delivery"],
-                               keys["courier"])
         for kind, table in (("courier", "couriers"), ("delivery", "deliveries")):
             staging_handler.feed_batch(table)(parts[kind], epoch)
         refresh.run_detail(tables)
-        fct, deliveries, couriers = wh.read("dds", "fct_delivery"), wh.read("dds", "dm_deliveries"), \
-            wh.read("dds", "dm_courier")
-        affected = _union_groups(before, payout_groups(fct, deliveries, keys["delivery"], keys["courier"]))
-        path = shared_dir(spark, "touched-groups")
-        affected.write.parquet(path)
-        affected = spark.read.parquet(path)
-        fresh = marts.courier_payouts(fct, deliveries, couriers, only_groups=affected).rows
-        _replace_groups(wh, "courier_payouts", fresh, affected, PAYOUT_GROUP)
+        refresh.run_marts(["courier_payouts"], mode="replace")
 
     run_stream(unioned, handle, checkpoint)
     return wh.read("cdm", "courier_payouts")
@@ -143,21 +76,10 @@ def stream_settlement_report(spark: SparkSession, folder: str, refresh: Warehous
     def handle(batch: DataFrame, epoch: int) -> None:
         orders = batch.where(F.col("kind") == F.lit("order")).select("order.*")
         events = batch.where(F.col("kind") == F.lit("event")).select("event.*")
-        event_orders = staging.parse_events(events).select(
-            F.try_variant_get(F.col("v"), "$.order_id", "string").alias("order_key"))
-        touched = orders.select(F.col("_id").alias("order_key")).unionByName(event_orders).where(
-            F.col("order_key").isNotNull()).distinct()
-        before = settlement_groups_of(_version(wh, "fct_product_sales"), _version(wh, "dm_orders"), touched)
         staging_handler.order_batch(orders, epoch)
         staging_handler.outbox_batch(events, epoch)
         refresh.run_detail(tables)
-        fct, dm_orders = wh.read("dds", "fct_product_sales"), wh.read("dds", "dm_orders")
-        affected = _union_groups(before, settlement_groups_of(fct, dm_orders, touched))
-        path = shared_dir(spark, "touched-groups")
-        affected.write.parquet(path)
-        affected = spark.read.parquet(path)
-        fresh = marts.settlement_report(fct, dm_orders, wh.read("dds", "dm_restaurants"), only_groups=affected).rows
-        _replace_groups(wh, "dm_settlement_report", fresh, affected, SETTLEMENT_GROUP)
+        refresh.run_marts(["dm_settlement_report"], mode="replace")
 
     run_stream(orders.unionByName(events), handle, checkpoint)
     return wh.read("cdm", "dm_settlement_report")

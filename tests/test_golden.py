@@ -12,10 +12,12 @@ from decimal import Decimal
 
 import pytest
 
+from tallyline import jobs
 from tallyline.plans.refresh import WarehouseRefresh
-from tallyline.schemas import SOURCES
+from tallyline.schemas import CDM, SOURCES
 from tallyline.sources.tables import SourceTables
 from tallyline.sources.warehouse import Warehouse
+from tallyline.streaming.marts import stream_courier_payouts
 
 D = Decimal
 T0 = dt.datetime(2024, 1, 1)
@@ -122,3 +124,56 @@ def test_unknown_order_sales_are_dropped_and_statuses_newest_first_resolve(wareh
     assert orders == {"o1": "CLOSED", "o2": "CLOSED", "o3": "CANCELLED", "o4": "CLOSED", "o5": "CLOSED"}
     sales = warehouse.read("dds", "fct_product_sales").select("order_key").distinct().collect()
     assert sorted(r.order_key for r in sales) == ["o1", "o2", "o3", "o4"]
+
+
+def _built(spark, folder, warehouse=None):
+    wh = warehouse or Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
+    WarehouseRefresh(SourceTables(spark, folder), wh, mart_mode="replace").run()
+    return wh
+
+
+def _without_ids(df):
+    return sorted(str(r) for r in df.select(*[c for c in df.columns if c != "id" and not c.endswith("_id")]).collect())
+
+
+def test_rows_that_a_later_version_makes_invalid_leave_every_table(spark):
+    folder, later = _sources(spark), T0 + dt.timedelta(days=400)
+    wh = _built(spark, folder)
+    ids = {r["order_key"]: r["id"] for r in wh.read("dds", "dm_orders").collect()}
+    # Delivery d2 loses its rating, and user u1 the login, so that orders o1, o3 and o5 no longer resolve.
+    body = json.dumps({"order_id": "o2", "delivery_id": "d2", "courier_id": "c1", "address": "B", "rate": None,
+                       "delivery_ts": "2024-03-01 18:30:00", "sum": 2500.5, "tip_sum": 10})
+    for name, row in (("delivery_feed", (later, body)), ("user_docs", ("u1", None, "First User", T0, later))):
+        spark.createDataFrame([row], SOURCES[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    _built(spark, folder, wh)
+    fresh = _built(spark, folder)
+    for layer, table in (("dds", "dm_users"), ("dds", "dm_orders"), ("dds", "fct_delivery"), ("dds", "fct_product_sales"),
+                         ("cdm", "courier_payouts"), ("cdm", "dm_settlement_report")):
+        assert _without_ids(wh.read(layer, table)) == _without_ids(fresh.read(layer, table)), table
+    kept = {r["order_key"]: r["id"] for r in wh.read("dds", "dm_orders").collect()}
+    assert kept == {k: ids[k] for k in ("o2", "o4")}
+
+
+def test_streams_read_sources_that_are_folders_of_part_files(spark):
+    folder = _sources(spark)
+    for name in ("delivery_feed", "courier_feed", "order_docs", "bonus_outbox"):
+        # A second part file that repeats the first changes no mart.
+        spark.read.parquet(f"{folder}/{name}.parquet").write.mode("append").parquet(f"{folder}/{name}.parquet")
+    batch = _built(spark, folder)
+    assert _without_ids(jobs.streaming_courier_payouts(spark, folder)) == _without_ids(
+        batch.read("cdm", "courier_payouts").select(*CDM["courier_payouts"].fieldNames()))
+    assert _without_ids(jobs.streaming_settlement_report(spark, folder)) == _without_ids(
+        batch.read("cdm", "dm_settlement_report").select(*CDM["dm_settlement_report"].fieldNames()))
+
+
+def test_a_replayed_micro_batch_ends_in_the_same_mart(spark, monkeypatch):
+    folder, checkpoint = _sources(spark), tempfile.mkdtemp(prefix="golden-ck-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
+    refresh = WarehouseRefresh(SourceTables(spark, folder), wh)
+    with monkeypatch.context() as stopped:
+        # Stop after the detail tables are written and before the mart is.
+        stopped.setattr(refresh, "run_marts", lambda *a, **k: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            stream_courier_payouts(spark, folder, refresh, checkpoint)
+    found = stream_courier_payouts(spark, folder, refresh, checkpoint)
+    assert _without_ids(found) == _without_ids(_built(spark, folder).read("cdm", "courier_payouts"))
