@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans import checks, marts, staging
+from tallyline.plans import checks, marts, reports, staging
 from tallyline.plans.refresh import (
     DEFAULT_DOCUMENT_CAP, STAGING_LOADS, WarehouseRefresh, detail_closure, staging_for,
 )
@@ -186,6 +186,38 @@ def courier_delivery_fees(spark: SparkSession, source_dir: str) -> DataFrame:
                                        r.wh.read("dds", "dm_courier"))
 
 
+# ---------------------------------------------------------------- reports beside the marts
+
+def loyalty_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rank, balance and bonuses of every user of the bonus system."""
+    sources = SourceTables(spark, source_dir)
+    return reports.loyalty_status(sources.bonus_users(), staging.stage_ranks(None, sources.bonus_ranks()),
+                                  sources.bonus_outbox())
+
+
+def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versioned product dimension, written and read back."""
+    path = shared_dir(spark, "menu-price-history")
+    reports.menu_price_history(SourceTables(spark, source_dir).restaurant_docs()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def settlement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the order system documents as sold against what is settled, per restaurant and day."""
+    closed = reports.closed_orders(SourceTables(spark, source_dir).order_docs())
+    return reports.settlement_reconciliation(closed, settlement_report(spark, source_dir))
+
+
+def unsettled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed orders that the restaurant settlement leaves out, with the reason."""
+    wh = _marts(spark, source_dir, ["dm_settlement_report"]).wh
+    sources = SourceTables(spark, source_dir)
+    return reports.unsettled_orders(
+        reports.closed_orders(sources.order_docs()), sources.bonus_outbox(), wh.read("dds", "dm_users"),
+        wh.read("dds", "dm_restaurants"), wh.read("dds", "dm_orders"), wh.read("dds", "fct_product_sales"),
+        wh.read("cdm", "dm_settlement_report"))
+
+
 # ---------------------------------------------------------------- refreshes and cursors
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
