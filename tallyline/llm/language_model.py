@@ -5,22 +5,25 @@ predicts the class of the next; a rarer word joins the class of the frequent
 words that end like it. A text's probability is the product of the class
 transitions and of each word's share of its class, both smoothed.
 
-The clustering is fitted on a bounded sample of documents. All counts come from
-the whole corpus: documents are dealt into blocks, a block asks for the counts
-of its own words, and the answer meets the block's texts in one task. So no
-task needs the whole vocabulary.
+All counts come from the whole corpus, those behind the clustering too; only the
+table of which frequent word follows which reaches Spark's driver. To score,
+documents are dealt into blocks, a block asks for the counts of its own words,
+and the answer meets the block's texts in one task. So no task needs the whole
+vocabulary.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.tables import id_remainder, map_texts, read_table, stored
+from tallyline.llm.tables import count_in_texts, id_remainder, read_table, stored
 
 # The end of a document as a token; no word is empty.
 END = b""
@@ -94,28 +97,28 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
     return label
 
 
-def learn_classes(docs: DataFrame, classes: int = 40, frequent: int = 2000, sample_docs: int = 5000) -> WordClasses:
-    """Cluster the ``frequent`` commonest words of at most ``sample_docs`` documents, chosen by a hash of the id."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    text = F.col("text").cast("binary")
-    sample = stored(docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id"), "sample")
-    split = map_texts(sample, F.col("text"), [], lambda rows: {"words": [tokens(t)[:-1] for t in rows]},
-                      "words array<binary>")
-    common = (split.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(frequent).collect())
+def learn_classes(docs: DataFrame, classes: int = 40, frequent: int = 1000) -> WordClasses:
+    """Cluster the ``frequent`` commonest words of all documents by the words around them.
+
+    ``frequent`` squared bounds what reaches Spark's driver.
+    """
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    common = (count_in_texts(texts, lambda rows: Counter(chain.from_iterable((t or b"").lower().split() for t in rows)), "binary")
+              .orderBy(F.desc("n"), "value").limit(frequent).collect())
     if not common:
         return WordClasses({END: 0}, {}, classes)
-    words = [END, *[bytes(r["word"]) for r in common]]
+    words = [END, *[bytes(r["value"]) for r in common]]
     number = {w: i for i, w in enumerate(words)}
 
-    def count_pairs(rows: list) -> dict:
-        seen = [np.array([0, *[number.get(w, -1) for w in tokens(t)]]) for t in rows]
-        return {"pairs": [(s[:-1] * len(number) + s[1:])[(s[:-1] >= 0) & (s[1:] >= 0)] for s in seen]}
+    def count_pairs(rows: list) -> dict[int, int]:
+        # A text begins after the end of another.
+        seen = np.array([0, *[number.get(w, -1) for t in rows for w in tokens(t)]])
+        pairs = (seen[:-1] * len(number) + seen[1:])[(seen[:-1] >= 0) & (seen[1:] >= 0)]
+        return dict(zip(*np.unique(pairs, return_counts=True)))
 
-    pairs = (map_texts(sample, F.col("text"), [], count_pairs, "pairs array<long>")
-             .select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")).toPandas())
+    pairs = count_in_texts(texts, count_pairs, "long").toPandas()
     table = np.zeros(len(words) ** 2)
-    table[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    table[pairs["value"].to_numpy(np.int64)] = pairs["n"]
     label = exchange(table.reshape(len(words), -1), classes)
 
     votes: dict[bytes, np.ndarray] = {}

@@ -67,6 +67,23 @@ def map_texts(df: DataFrame, text: Column, keep: Sequence[Column],
     return df.select(*keep, text.alias("text_for_python")).mapInArrow(run, schema)
 
 
+def count_in_texts(df: DataFrame, count: Callable[[list], dict], kind: str) -> DataFrame:
+    """``value`` and ``n``: the counts that ``count`` finds in lists of ``df``'s texts, added up.
+
+    ``count`` maps values of type ``kind`` to their counts, so that each value
+    is shuffled once for every few hundred texts.
+    """
+    def run(texts: list) -> dict:
+        found = count(texts)
+        # The counts of the whole list go with its first row.
+        rest = [[]] * (len(texts) - 1)
+        return {"values": [list(found), *rest], "counts": [list(found.values()), *rest]}
+
+    counts = map_texts(df, F.col("text"), [], run, f"values array<{kind}>, counts array<long>")
+    return (counts.select(F.explode(F.arrays_zip("values", "counts")).alias("c"))
+            .groupBy(F.col("c.values").alias("value")).agg(F.sum("c.counts").alias("n")))
+
+
 def keep_rows(df: DataFrame, text: str, decide: Callable[[list], Sequence[bool]]) -> DataFrame:
     """The rows of ``df``, all columns unchanged, for whose texts ``decide`` returns true."""
 
