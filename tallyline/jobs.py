@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.cursors import save_cursor
 from tallyline.plans import checks, marts, reports, staging
 from tallyline.plans.refresh import (
     DEFAULT_DOCUMENT_CAP, STAGING_LOADS, WarehouseRefresh, detail_closure, staging_for,
@@ -41,11 +42,19 @@ def _detail_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame
     return r.wh.read("dds", table).select(*DDS[table].fieldNames())
 
 
+# Fields of the API records that must hold numbers.
+FEED_NUMBERS = {"couriers": (), "deliveries": staging.DELIVERY_NUMBERS}
+
+
 def _staged(spark: SparkSession, source_dir: str, table: str, **options) -> DataFrame:
     r = new_refresh(spark, source_dir, **options)
     run = r.stage(table)
     if run.error:
         raise RuntimeError(run.error)
+    if table in FEED_NUMBERS:
+        feed = STAGING_LOADS[table][0]
+        r.wh.write("quarantine", "payloads",
+                   staging.feed_quarantine(r.sources.read(feed), feed, FEED_NUMBERS[table]))
     df = r.wh.read("stg", table)
     if table.startswith("ordersystem_"):
         return staging.staged_document_view(df)
@@ -363,11 +372,17 @@ def restate_settlements(spark: SparkSession, source_dir: str, cutoff: dt.datetim
 # ---------------------------------------------------------------- data quality
 
 def quarantined_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quarantined_payloads(SourceTables(spark, source_dir))
+    """Source records that cannot be decoded, as stored in the quarantine table."""
+    r = new_refresh(spark, source_dir)
+    r.write_payload_quarantine()
+    return r.wh.read("quarantine", "payloads")
 
 
 def source_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.source_rule_violations(SourceTables(spark, source_dir))
+    """Raw rows that break a staging rule, as stored in the quarantine table."""
+    wh = new_refresh(spark, source_dir).wh
+    wh.write("quarantine", "source_rules", checks.source_rule_violations(SourceTables(spark, source_dir)))
+    return wh.read("quarantine", "source_rules")
 
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,20 +414,20 @@ def mart_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations per check job and rule, over every data-quality job."""
+    """Violations per check job and rule, over every data-quality job, as stored for monitoring."""
     sources = SourceTables(spark, source_dir)
     r = new_refresh(spark, source_dir)
     r.run()
     named = {
         "source_rule_violations": (checks.source_rule_violations(sources), "rule"),
-        "quarantined_payloads": (checks.quarantined_payloads(sources), "reason"),
+        "quarantined_payloads": (r.wh.read("quarantine", "payloads"), "reason"),
         "detail_rule_violations": (_detail_rules(r), "rule"),
         "mart_rule_violations": (r.wh.read("quarantine", "mart_rules").distinct(), "rule"),
         "unique_key_violations": (checks.unique_key_violations(sources), "check"),
         "orphan_references": (checks.orphan_references(sources), "reference"),
     }
-    return checks.summarize(named)
-
+    r.wh.write("quarantine", "summary", checks.summarize(named))
+    return r.wh.read("quarantine", "summary")
 
 
 # ---------------------------------------------------------------- streaming
@@ -460,19 +475,33 @@ def streaming_settlement_report(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- paged API
 
-def paged_courier_fetch(spark: SparkSession, fetch, page_size: int = 50) -> DataFrame:
+def _fetched_pages(spark: SparkSession, table: str, fetch, page_size: int, warehouse: Warehouse | None) -> DataFrame:
+    """Every page the API serves, read once; the offset reached is saved as the cursor of ``table``'s load."""
+    from tallyline.sources.paged_api import last_loaded_offset, paged_api_scan
+    scan = paged_api_scan(spark, fetch, page_size)
+    path = shared_dir(spark, "api-pages")
+    scan.write.parquet(path)
+    pages = spark.read.schema(scan.schema).parquet(path)
+    wh = warehouse or Warehouse(spark, shared_dir(spark, "warehouse"))
+    wh.write("stg", "srv_wf_settings", save_cursor(
+        wh.read_or_none("stg", "srv_wf_settings"), spark, STAGING_LOADS[table][1],
+        {"last_loaded_offset": last_loaded_offset(pages, page_size)}))
+    return pages
+
+
+def paged_courier_fetch(spark: SparkSession, fetch, page_size: int = 50,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Courier records read page by page from the API behind ``fetch``, as served."""
-    from tallyline.sources.paged_api import paged_api_scan
-    pages = paged_api_scan(spark, fetch, page_size)
+    pages = _fetched_pages(spark, "couriers", fetch, page_size, warehouse)
     fields = staging.text_fields(F.try_parse_json(F.col("body")), ("_id", "name"))
     return pages.select("page_offset", "position", fields.alias("f")).select(
         "page_offset", "position", F.col("f._id").alias("courier_id"), F.col("f.name").alias("name"))
 
 
-def paged_delivery_fetch(spark: SparkSession, fetch, page_size: int = 50) -> DataFrame:
+def paged_delivery_fetch(spark: SparkSession, fetch, page_size: int = 50,
+                         warehouse: Warehouse | None = None) -> DataFrame:
     """Delivery records read page by page from the API behind ``fetch``, with their canonical text."""
-    from tallyline.sources.paged_api import paged_api_scan
-    pages = paged_api_scan(spark, fetch, page_size)
+    pages = _fetched_pages(spark, "deliveries", fetch, page_size, warehouse)
     value = F.try_parse_json(F.col("body"))
     return pages.select("page_offset", "position", F.try_variant_get(value, "$.delivery_id", "string").alias(
         "delivery_id"), F.to_json(value).alias("data"), "body")

@@ -180,3 +180,5 @@ VIOLATIONS = {
     "detail": _struct(("table_name", StringType()), ("record_key", StringType()), ("rule", StringType())),
     "mart": _struct(("mart", StringType()), ("record_key", StringType()), ("rule", StringType())),
 }
+
+QUALITY_SUMMARY = _struct(("check_job", StringType()), ("rule", StringType()), ("violations", LongType()))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyline.operators.quality import conform_types
-from tallyline.schemas import DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS
+from tallyline.schemas import (
+    DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUALITY_SUMMARY, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS,
+)
 
 # Tables besides the 23 layer tables: quarantined rows, the log of every
 # restaurant version landed (product history needs menus a later version dropped),
@@ -24,7 +26,7 @@ from tallyline.schemas import DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUARAN
 EXTRA_TABLES: dict[str, dict[str, StructType]] = {
     "quarantine": {"payloads": QUARANTINE, "ranks": VIOLATIONS["source"],
                    "source_rules": VIOLATIONS["source"], "detail_rules": VIOLATIONS["detail"],
-                   "mart_rules": VIOLATIONS["mart"]},
+                   "mart_rules": VIOLATIONS["mart"], "summary": QUALITY_SUMMARY},
     "log": {"restaurant_versions": RESTAURANT_DOCS},
     "work": {"delivery_values": DELIVERY_VALUES, "latest_deliveries": LATEST_DELIVERIES},
 }
