@@ -83,9 +83,34 @@ def document_text(schema: StructType, item_sep: str = ", ", kv_sep: str = ": ")
     return _render(row, schema, item_sep, kv_sep)
 
 
+# A number with an exponent, and JSON text cut into strings, such numbers and what lies between them.
+_EXPONENT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]+(?![0-9.eE+-])"
+_PIECES = rf'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|{_EXPONENT}|-?[0-9][0-9.]*|[^"0-9-]++|.'
+
+
+def plain_numbers(text: Column) -> Column:
+    """JSON text with numbers such as 1.5e3 written out (1500); strings stay as they are.
+
+    A number that needs more than 20 digits before the point or 18 after it
+    keeps its exponent.
+    """
+    def written_out(piece: Column) -> Column:
+        exact = piece.try_cast(DecimalType(38, 18))
+        same = exact.cast("double") == piece.try_cast("double")
+        return F.when(piece.rlike(f"^{_EXPONENT}$") & same, plain_decimal(exact)).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0)), written_out)
+    return F.when(text.rlike("[0-9][eE][+-]?[0-9]"), F.array_join(pieces, "")).otherwise(text)
+
+
+def parsed_value(text: Column) -> Column:
+    """One JSON value as a variant, equal for equal numbers; NULL if the text is not valid JSON."""
+    return F.try_parse_json(plain_numbers(text))
+
+
 def value_text(text: Column) -> Column:
     """Canonical text of one JSON value, or NULL if the text is not valid JSON."""
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(parsed_value(text))
 
 
 def with_value(value: Column, body) -> Column:

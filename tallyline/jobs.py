@@ -9,17 +9,22 @@ they produce, read back from that warehouse. Sources are the Parquet files
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.jsontext import parsed_value
+from tallyline.operators.changes import count_changes
 from tallyline.operators.cursors import save_cursor
 from tallyline.plans import checks, marts, reports, staging
 from tallyline.plans.refresh import (
     DEFAULT_DOCUMENT_CAP, STAGING_LOADS, WarehouseRefresh, detail_closure, staging_for,
 )
-from tallyline.schemas import CDM, DDS, ORDER_DOCS, STG
+from tallyline.schemas import CDM, DDS, ORDER_DOCS, SOURCES, STG, TABLE_KEYS, business_columns
 from tallyline.session import shared_dir
+from tallyline.sources.document_exports import documents, read_export, undecodable
 from tallyline.sources.tables import SourceTables
 from tallyline.sources.warehouse import Warehouse
 
@@ -28,10 +33,14 @@ DEFAULT_RESTATE_CUTOFF = dt.datetime(2025, 1, 1)
 
 
 def new_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None,
-                warehouse: Warehouse | None = None, **options) -> WarehouseRefresh:
-    """A refresh of the sources in ``source_dir`` into a new (or the given) warehouse."""
+                warehouse: Warehouse | None = None, quarantine: bool = True, **options) -> WarehouseRefresh:
+    """A refresh of the sources in ``source_dir`` into a new (or the given) warehouse.
+
+    The jobs here quarantine rows that break a rule; without ``quarantine`` the
+    load that meets one fails.
+    """
     wh = warehouse or Warehouse(spark, shared_dir(spark, "warehouse"))
-    return WarehouseRefresh(SourceTables(spark, source_dir, cutoff), wh, **options)
+    return WarehouseRefresh(SourceTables(spark, source_dir, cutoff), wh, quarantine=quarantine, **options)
 
 
 def _detail_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -211,6 +220,12 @@ def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def menu_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What closed orders were charged against the menu prices of their time."""
+    sources = SourceTables(spark, source_dir)
+    return reports.menu_price_audit(sources.order_docs(), menu_price_history(spark, source_dir))
+
+
 def settlement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the order system documents as sold against what is settled, per restaurant and day."""
     closed = reports.closed_orders(SourceTables(spark, source_dir).order_docs())
@@ -320,18 +335,12 @@ def document_batches_until_caught_up(spark: SparkSession, source_dir: str,
     return spark.createDataFrame(rows, "run_no int, rows_read long, cursor_after timestamp_ntz")
 
 
-STAGING_KEYS = {
-    "ordersystem_restaurants": "object_id", "ordersystem_users": "object_id", "ordersystem_orders": "object_id",
-    "bonussystem_ranks": "id", "bonussystem_users": "source_id", "bonussystem_events": "id",
-    "couriers": "data", "deliveries": "data",
-}
-
-
 def resume_after_failed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staging load crashes after its rows and before its cursor, then runs again."""
     r = new_refresh(spark, source_dir)
     rows = []
-    for table, key in STAGING_KEYS.items():
+    for table in STAGING_LOADS:
+        key = TABLE_KEYS["stg", table][0]
         r.stage(table, crash_before_cursor=True)
         first_version = r.wh.versions("stg", table)[-1]
         run = r.stage(table)
@@ -369,6 +378,39 @@ def restate_settlements(spark: SparkSession, source_dir: str, cutoff: dt.datetim
     return _restate(spark, source_dir, "dm_settlement_report", cutoff, mode)
 
 
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str,
+                                  cutoff: dt.datetime = DEFAULT_RESTATE_CUTOFF) -> DataFrame:
+    """A refresh up to ``cutoff`` and one of everything later; what the second changed in every table."""
+    wh = Warehouse(spark, shared_dir(spark, "warehouse"))
+    new_refresh(spark, source_dir, cutoff=cutoff, warehouse=wh).run()
+    before = {(layer, table): wh.latest(layer, table) for layer, table in TABLE_KEYS}
+    new_refresh(spark, source_dir, warehouse=wh).run()
+    counts = [count_changes(wh.read(layer, table, before[layer, table]), wh.read(layer, table), keys,
+                            business_columns(layer, table)).select(F.lit(table).alias("table_name"), "*")
+              for (layer, table), keys in TABLE_KEYS.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def stage_document_exports(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
+    """The order system's collections staged from exported JSON files.
+
+    ``exports`` names the folder of each collection: ``restaurants``, ``users``
+    and ``orders``. Lines that are no documents are quarantined.
+    """
+    collections = {name: f"ordersystem_{name}" for name in exports}
+    lines = {name: read_export(spark, folder, SOURCES[STAGING_LOADS[collections[name]][0]])
+             for name, folder in exports.items()}
+    given = {STAGING_LOADS[table][0]: documents(lines[name]) for name, table in collections.items()}
+    wh = Warehouse(spark, shared_dir(spark, "warehouse"))
+    r = WarehouseRefresh(SourceTables(spark, "", given=given), wh, quarantine=True)
+    wh.write("quarantine", "payloads", reduce(DataFrame.unionByName, [
+        undecodable(lines[name], STAGING_LOADS[table][0]) for name, table in collections.items()]))
+    r.run_staging(collections.values(), strict=True)
+    return reduce(DataFrame.unionByName, [
+        wh.read("stg", table).select(F.lit(name).alias("collection"), "object_id", "object_value", "update_ts")
+        for name, table in collections.items()])
+
+
 # ---------------------------------------------------------------- data quality
 
 def quarantined_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -502,11 +544,38 @@ def paged_delivery_fetch(spark: SparkSession, fetch, page_size: int = 50,
                          warehouse: Warehouse | None = None) -> DataFrame:
     """Delivery records read page by page from the API behind ``fetch``, with their canonical text."""
     pages = _fetched_pages(spark, "deliveries", fetch, page_size, warehouse)
-    value = F.try_parse_json(F.col("body"))
+    value = parsed_value(F.col("body"))
     return pages.select("page_offset", "position", F.try_variant_get(value, "$.delivery_id", "string").alias(
         "delivery_id"), F.to_json(value).alias("data"), "body")
 
 
+def api_load_runs(spark: SparkSession, runs: DataFrame, fetch, page_size: int = 50,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Load runs of couriers and deliveries, staged from the API behind ``fetch``, with a log row for each.
+
+    ``runs`` has ``resource`` (couriers or deliveries) and ``run_date``;
+    ``fetch(run, offset, limit)`` gives a page of what the API serves in a run.
+    """
+    from tallyline.sources.paged_api import as_feed, paged_runs_scan
+    scan = paged_runs_scan(runs.select("resource", "run_date"), fetch, page_size)
+    path = shared_dir(spark, "api-runs")
+    scan.write.parquet(path)
+    pages = spark.read.schema(scan.schema).parquet(path)
+    wh = warehouse or Warehouse(spark, shared_dir(spark, "warehouse"))
+    refresh = WarehouseRefresh(SourceTables(spark, ""), wh, quarantine=True)
+    logs, rejected = [], []
+    for table, numbers in FEED_NUMBERS.items():
+        served = pages.where(F.col("resource") == F.lit(table))
+        log = reports.load_run_log(staging.decode_feed(served, numbers), page_size)
+        last = log.orderBy(F.desc("run_date")).select("last_loaded_offset").first()
+        feed = as_feed(served, F.col("run_date"))
+        refresh.stage_feed(table, feed, offset=last[0] if last else 0)
+        rejected.append(staging.feed_quarantine(feed, STAGING_LOADS[table][0], numbers))
+        logs.append(log)
+    wh.write("quarantine", "payloads", reduce(DataFrame.unionByName, rejected))
+    return reduce(DataFrame.unionByName, logs)
+
+
 # ---------------------------------------------------------------- operators on their own
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

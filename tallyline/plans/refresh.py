@@ -163,10 +163,14 @@ class StagingRun:
 
 
 class WarehouseRefresh:
-    """One warehouse and the sources that feed it."""
+    """One warehouse and the sources that feed it.
+
+    A load whose rows break a rule fails before it writes. With ``quarantine``
+    it leaves those rows out instead and stores them in the quarantine tables.
+    """
 
     def __init__(self, sources: SourceTables, warehouse: Warehouse, *, document_cap: int | None = None,
-                 rank_batch: int | None = None, quarantine: bool = True, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                 rank_batch: int | None = None, quarantine: bool = False, run_ts: dt.datetime = DEFAULT_RUN_TS,
                  mart_mode: str = "merge"):
         self.sources = sources
         self.wh = warehouse
@@ -241,9 +245,12 @@ class WarehouseRefresh:
             if top[1] == 0:
                 run.batches.append((0, cursor))
                 return run
+            violations = staging.rank_violations(batch)
+            if not self.quarantine:
+                raise_on_violations(violations, "bonussystem_ranks")
             stored = self.wh.read_or_none("stg", "bonussystem_ranks")
             self.wh.write("stg", "bonussystem_ranks", staging.stage_ranks(stored, batch))
-            self._append_quarantine("ranks", staging.rank_violations(batch))
+            self._append_quarantine("ranks", violations)
             new_cursor = int(top[0])
             if crash_before_cursor:
                 run.batches.append((int(top[1]), None))
@@ -291,15 +298,21 @@ class WarehouseRefresh:
         run.batches.append((int(top[1]), None if crash_before_cursor else new_cursor))
         return run
 
-    def stage_feed(self, table: str, feed: DataFrame | None = None, *, crash_before_cursor: bool = False) -> StagingRun:
-        """Land delivery-service records by content; the cursor is the final page offset."""
+    def stage_feed(self, table: str, feed: DataFrame | None = None, *, offset: int | None = None,
+                   crash_before_cursor: bool = False) -> StagingRun:
+        """Land delivery-service records by content; the cursor is the final page offset.
+
+        ``offset`` is the one a paged scan reached; a feed table's is that of its
+        rows in pages.
+        """
         source_name, wf = STAGING_LOADS[table]
         feed = feed if feed is not None else self.sources.read(source_name)
         n = feed.count()
         stored = self.wh.read_or_none("stg", table)
         loader = staging.stage_couriers if table == "couriers" else staging.stage_deliveries
         self.wh.write("stg", table, loader(stored, feed))
-        offset = PAGE_SIZE * math.ceil(n / PAGE_SIZE) if n else OFFSET_CURSOR_START
+        if offset is None:
+            offset = PAGE_SIZE * math.ceil(n / PAGE_SIZE) if n else OFFSET_CURSOR_START
         if not crash_before_cursor:
             self.save_cursor(wf, {"last_loaded_offset": offset})
         return StagingRun(table, [(n, None if crash_before_cursor else offset)])
@@ -312,17 +325,11 @@ class WarehouseRefresh:
         cursor records the final page offset.
         """
         from tallyline.sources.paged_api import as_feed, last_loaded_offset, paged_api_scan
-        _, wf = STAGING_LOADS[table]
         pages = paged_api_scan(self.spark, fetch, page_size)
         path = shared_dir(self.spark, "api-pages")
         pages.write.parquet(path)
         fetched = self.spark.read.schema(pages.schema).parquet(path)
-        stored = self.wh.read_or_none("stg", table)
-        loader = staging.stage_couriers if table == "couriers" else staging.stage_deliveries
-        self.wh.write("stg", table, loader(stored, as_feed(fetched, fetch_ts)))
-        offset = last_loaded_offset(fetched, page_size)
-        self.save_cursor(wf, {"last_loaded_offset": offset})
-        return StagingRun(table, [(fetched.count(), offset)])
+        return self.stage_feed(table, as_feed(fetched, fetch_ts), offset=last_loaded_offset(fetched, page_size))
 
     def stage(self, table: str, **kw) -> StagingRun:
         if table.startswith("ordersystem_"):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.functions.jsontext import document_text, is_json_object, with_value
+from tallyline.functions.jsontext import document_text, is_json_object, parsed_value, with_value
 from tallyline.operators.merge import append_with_identity, content_upsert, guarded_upsert, land_documents, upsert
 from tallyline.operators.quality import rule_violations
 
@@ -54,7 +54,7 @@ def staged_document_view(staged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- delivery-service feeds
 
 def decode_feed(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
-    """Feed records with their canonical text ``data`` and quarantine ``reason``, parsing each body once.
+    """Feed records with their canonical text ``data`` and quarantine ``reason`` added, parsing each body once.
 
     ``data`` is NULL when the body is not one valid JSON value. ``reason`` is
     NULL for records that can be staged, otherwise ``invalid_json``,
@@ -69,8 +69,8 @@ def decode_feed(feed: DataFrame, numbers: tuple[str, ...] = ()) -> DataFrame:
             reason = reason.when(any_bad_number(v, numbers), F.lit("bad_number"))
         return F.struct(data.alias("data"), reason.alias("reason"))
 
-    checked = feed.select("fetch_ts", "body", with_value(F.try_parse_json(F.col("body")), check).alias("c"))
-    return checked.select("fetch_ts", "body", "c.data", "c.reason")
+    checked = feed.withColumn("c", with_value(parsed_value(F.col("body")), check))
+    return checked.select(*feed.columns, "c.data", "c.reason")
 
 
 def text_fields(value: Column, fields: tuple[str, ...]) -> Column:

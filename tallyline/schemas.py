@@ -167,6 +167,39 @@ CDM: dict[str, StructType] = {
 
 LAYERS: dict[str, dict[str, StructType]] = {"stg": STG, "dds": DDS, "cdm": CDM}
 
+# What identifies a row of each layer table, apart from its surrogate id.
+TABLE_KEYS: dict[tuple[str, str], list[str]] = {
+    ("stg", "ordersystem_restaurants"): ["object_id"],
+    ("stg", "ordersystem_users"): ["object_id"],
+    ("stg", "ordersystem_orders"): ["object_id"],
+    ("stg", "bonussystem_ranks"): ["id"],
+    ("stg", "bonussystem_users"): ["source_id"],
+    ("stg", "bonussystem_events"): ["id"],
+    ("stg", "couriers"): ["data"],
+    ("stg", "deliveries"): ["data"],
+    ("dds", "dm_users"): ["user_id"],
+    ("dds", "dm_restaurants"): ["restaurant_id"],
+    ("dds", "dm_timestamps"): ["order_key"],
+    ("dds", "dm_courier"): ["id_courier"],
+    ("dds", "dm_delivery_address"): ["address"],
+    ("dds", "dm_delivery_ts"): ["delivery_ts"],
+    ("dds", "dm_products"): ["restaurant_key", "product_id"],
+    ("dds", "dm_deliveries"): ["delivery_key"],
+    ("dds", "dm_orders"): ["order_key"],
+    ("dds", "fct_product_sales"): ["restaurant_key", "product_key", "order_key"],
+    ("dds", "fct_delivery"): ["delivery_key"],
+    ("cdm", "dm_settlement_report"): ["restaurant_key", "settlement_date"],
+    ("cdm", "courier_payouts"): ["id_courier", "settlement_year", "settlement_month"],
+}
+
+
+def business_columns(layer: str, table: str) -> list[str]:
+    """The columns of a layer table that are neither its key, a surrogate id nor the typed copy of a document."""
+    keys = TABLE_KEYS[layer, table]
+    return [f.name for f in LAYERS[layer][table].fields if f.name not in keys and f.name != "object_doc"
+            and not (isinstance(f.dataType, LongType) and f.name.endswith("id"))]
+
+
 # Staged delivery values decoded once per detail run, and each delivery's latest value.
 _DELIVERY_FIELDS = (("order_id", StringType()), ("delivery_id", StringType()), ("courier_id", StringType()),
                     ("address", StringType()), ("delivery_ts", TS), ("rate", DecimalType(24, 8)),

@@ -14,12 +14,15 @@ position in the page.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 PAGE_SCHEMA = "page_offset int, position int, body string"
 
@@ -83,6 +86,32 @@ def last_loaded_offset(pages: DataFrame, page_size: int = 50) -> int:
     return int(n) * page_size
 
 
+def paged_runs_scan(runs: DataFrame, fetch: Callable[[dict, int, int], Sequence[object]],
+                    page_size: int = 50) -> DataFrame:
+    """Every record that the API serves in each of many load runs, beside the columns of ``runs``.
+
+    ``fetch(run, offset, limit)`` gets a run as a dict. A run's pages are read
+    in turn up to the first empty one; runs are read side by side.
+    """
+    schema = StructType([*runs.schema.fields, *_parse_datatype_string(PAGE_SCHEMA).fields])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(schema)
+        for batch in batches:
+            for run in batch.to_pylist():
+                for offset in itertools.count(0, page_size):
+                    page = [{**run, "page_offset": offset, "position": i, "body": _as_text(record)}
+                            for i, record in enumerate(fetch(run, offset, page_size))]
+                    if not page:
+                        break
+                    yield pa.RecordBatch.from_pylist(page, schema=arrow_schema)
+
+    # A fixed number of tasks: runs are few rows, but each stands for many requests.
+    return runs.repartition(runs.sparkSession.sparkContext.defaultParallelism).mapInArrow(read, schema)
+
+
 def as_feed(pages: DataFrame, fetch_ts) -> DataFrame:
-    """Scanned records as feed rows (``fetch_ts, body``) for the content-keyed staging loads."""
+    """Scanned records as feed rows (``fetch_ts, body``), fetched at a time or at that in a column."""
     return pages.select(F.lit(fetch_ts).cast("timestamp_ntz").alias("fetch_ts"), "body")

@@ -65,3 +65,11 @@ def test_document_text_form(spark):
     text = df.select(document_text(df.schema)).first()[0]
     assert text == ('{"_id": "x1", "a": 100.1, "b": 250, "items": [{"id": "Тест \\"q\\"", "n": 2, "name": "p1"}], '
                     '"ts": "2024-03-01 12:00:00", "z": null}')
+
+
+def test_number_spelling_does_not_matter(spark):
+    same = ['{"a": 1.5e3, "b": "1.5e3"}', '{"b":"1.5e3","a":1500}', '{"a":1500.0,"b":"1.5e3"}', '{"a":15E+2,"b":"1.5e3"}']
+    broken = ["01e5", "1e5.3", '{"a": "1e5', "1e"]
+    df = spark.createDataFrame([(t,) for t in same + broken], "t string")
+    found = [r[0] for r in df.select(value_text(F.col("t"))).collect()]
+    assert found == ['{"a":1500,"b":"1.5e3"}'] * len(same) + [None] * len(broken)

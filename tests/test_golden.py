@@ -89,7 +89,7 @@ def _sources(spark) -> str:
 def warehouse(spark):
     folder = _sources(spark)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
-    WarehouseRefresh(SourceTables(spark, folder), wh).run()
+    WarehouseRefresh(SourceTables(spark, folder), wh, quarantine=True).run()
     return wh
 
 
@@ -128,7 +128,7 @@ def test_unknown_order_sales_are_dropped_and_statuses_newest_first_resolve(wareh
 
 def _built(spark, folder, warehouse=None):
     wh = warehouse or Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
-    WarehouseRefresh(SourceTables(spark, folder), wh, mart_mode="replace").run()
+    WarehouseRefresh(SourceTables(spark, folder), wh, mart_mode="replace", quarantine=True).run()
     return wh
 
 
@@ -169,7 +169,7 @@ def test_streams_read_sources_that_are_folders_of_part_files(spark):
 def test_a_replayed_micro_batch_ends_in_the_same_mart(spark, monkeypatch):
     folder, checkpoint = _sources(spark), tempfile.mkdtemp(prefix="golden-ck-")
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
-    refresh = WarehouseRefresh(SourceTables(spark, folder), wh)
+    refresh = WarehouseRefresh(SourceTables(spark, folder), wh, quarantine=True)
     with monkeypatch.context() as stopped:
         # Stop after the detail tables are written and before the mart is.
         stopped.setattr(refresh, "run_marts", lambda *a, **k: 1 / 0)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tallyline.operators.changes import count_changes
 from tallyline.operators.keys import assign_ids
 from tallyline.operators.merge import (
     append_with_identity, guarded_upsert, insert_if_absent, land_documents, upsert,
@@ -72,3 +73,12 @@ def test_append_with_identity_skips_loaded_source_ids(spark):
     assert rows(first, "id", "source_id", "order_user_id") == [(1, 2, "u2"), (2, 5, "u5"), (3, 9, "u2")]
     again = append_with_identity(first, batch)
     assert rows(again, "id", "source_id") == rows(first, "id", "source_id")
+
+
+def test_changes_between_two_states(spark):
+    schema = "k string, a int, b string"
+    before = spark.createDataFrame([("x", 1, None), ("y", 1, "b"), ("z", 1, "b"), (None, 1, "b")], schema)
+    after = spark.createDataFrame([("x", 1, None), ("y", 1, None), ("new", 1, "b"), (None, 1, "b")], schema)
+    row = count_changes(before, after, ["k"], ["a", "b"]).first()
+    assert row.asDict() == {"inserted": 1, "updated": 1, "removed": 1, "unchanged": 2}
+    assert count_changes(before, before, ["k", "a", "b"], []).first()["unchanged"] == 4

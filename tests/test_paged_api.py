@@ -48,3 +48,29 @@ def test_couriers_land_from_the_api_with_the_page_offset(spark):
     assert run.batches == [(120, 150)]
     assert refresh.wh.read("stg", "couriers").count() == 120
     assert refresh.settings()["couriers_origin_to_stg_workflow"] == {"last_loaded_offset": 150}
+
+
+def test_load_runs_log_what_was_new(spark):
+    import datetime as dt
+    import tempfile
+
+    from tallyline import jobs
+    from tallyline.sources.warehouse import Warehouse
+
+    # Deliveries made up for the test; 4 and 4.0 are the same value.
+    served = {
+        1: ['{"delivery_id": "d%d", "rate": 4}' % i for i in range(60)] + ["{broken"],
+        2: ['{"delivery_id": "d0", "rate": 4.0}', '{"delivery_id": "d0", "rate": 5}', '{"delivery_id": "d0", "rate": 5}',
+            '{"delivery_id": "d1", "rate": "good"}'],
+    }
+
+    def fetch(run: dict, offset: int, limit: int) -> list[str]:
+        return served[run["run_date"].day][offset:offset + limit]
+
+    days = [dt.date(2024, 1, day) for day in served]
+    runs = spark.createDataFrame([("deliveries", day) for day in days], "resource string, run_date date")
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    log = jobs.api_load_runs(spark, runs, fetch, warehouse=wh).orderBy("run_date").collect()
+    assert [tuple(r)[2:] for r in log] == [(61, 2, 100, 1, 60, 0), (4, 1, 50, 1, 1, 1)]
+    assert wh.read("stg", "deliveries").count() == 61
+    assert {r.reason for r in wh.read("quarantine", "payloads").collect()} == {"invalid_json", "bad_number"}

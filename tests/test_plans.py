@@ -21,7 +21,8 @@ def plan_text(df) -> str:
 
 @pytest.fixture(scope="module")
 def loaded(spark, small_dir):
-    refresh = WarehouseRefresh(SourceTables(spark, small_dir), Warehouse(spark, tempfile.mkdtemp(prefix="plans-")))
+    refresh = WarehouseRefresh(SourceTables(spark, small_dir), Warehouse(spark, tempfile.mkdtemp(prefix="plans-")),
+                               quarantine=True)
     refresh.run()
     return refresh
 

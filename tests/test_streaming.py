@@ -83,7 +83,8 @@ def test_streaming_payouts_equal_batch_payouts(spark, small_dir):
     for name in ("delivery_feed", "courier_feed"):
         _, paths = _split(spark, small_dir, name, 2)
         _arrive(spark, paths, folder, name)
-    refresh = WarehouseRefresh(SourceTables(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="stream-wh-")))
+    refresh = WarehouseRefresh(SourceTables(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="stream-wh-")),
+                               quarantine=True)
     streamed = stream_courier_payouts(spark, folder, refresh, tempfile.mkdtemp(prefix="stream-ck-"),
                                       max_files_per_trigger=1)
     batch = jobs.courier_payouts(spark, small_dir)
@@ -99,7 +100,8 @@ def test_streaming_settlement_equals_batch_settlement(spark, small_dir):
         _arrive(spark, paths, folder, name)
     for name in ("restaurant_docs", "user_docs", "courier_feed", "delivery_feed", "bonus_users", "bonus_ranks"):
         SourceTables(spark, small_dir).read(name).write.parquet(f"{folder}/{name}.parquet")
-    refresh = WarehouseRefresh(SourceTables(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="stream-wh-")))
+    refresh = WarehouseRefresh(SourceTables(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="stream-wh-")),
+                               quarantine=True)
     streamed = stream_settlement_report(spark, folder, refresh, tempfile.mkdtemp(prefix="stream-ck-"),
                                         max_files_per_trigger=1)
     batch = jobs.settlement_report(spark, small_dir)
