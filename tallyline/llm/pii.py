@@ -44,8 +44,12 @@ TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|eu|uk|de|fr|es|it|n
 _INVISIBLE = "​-‏⁠﻿­"
 _FOREIGN = re.compile("[Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९․。﹒﹫"
                       f"！-～{_INVISIBLE}]")
-_NUMBER_WORD = "|".join(SPELLED)
-_SPELLED_RUN = re.compile(rf"\b(?:{_NUMBER_WORD})(?:[ -]+(?:{_NUMBER_WORD})){{3}}\b", re.I)
+# Within ASCII: case would otherwise also make the long s an "s".
+_NUMBER_WORD = f"(?a:{'|'.join(SPELLED)})"
+# Each rewriting of ASCII letters and signs holds one of these, in lower case.
+_BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
+_DOT = re.compile(r"\sdot\s")
+_BEFORE_NUMBER = {word: re.compile(rf"{word}[ -]+{_NUMBER_WORD}") for word in ("plus", *SPELLED)}
 _REWRITE = re.compile(
     rf"(?P<gone>[{_INVISIBLE}]+)"
     rf"|(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|(?<=[\w%+-])\sat\s(?=[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*?\sdot\s(?:{TOP_DOMAINS})\b))"
@@ -94,14 +98,12 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def disguised(text: str) -> bool:
-    """Whether the text has anything that the transducer would rewrite into an identifier."""
+    """Whether the text may have anything to rewrite; true for every text that ``rewritten`` changes."""
     if not text.isascii() and _FOREIGN.search(text):
         return True
     low = text.lower()
-    return (" dot " in low or any(x in low for x in ("at)", "at]", "at}", "at>", "dot)", "dot]", "dot}", "dot>",
-                                                     "(@", "[@", "(.)", "[.]", "@ )", "@ ]"))
-            or (("zero" in low or "two" in low or "three" in low or "five" in low or "seven" in low or "nine" in low
-                 or "one" in low or "four" in low or "six" in low or "eight" in low) and bool(_SPELLED_RUN.search(low))))
+    return bool(_BRACKETED.search(low) or ("dot" in low and _DOT.search(low))
+                or any(word in low and pattern.search(low) for word, pattern in _BEFORE_NUMBER.items()))
 
 
 def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:

@@ -36,11 +36,26 @@ def test_plain_identifiers(text):
     ("card four one one one one one one one one one one one one one one one", "card <card>"),
     ("host 10 dot 0 dot 0 dot 1 up", "host <ip> up"),
     ("look at the dot on page one two", "look at the dot on page one two"),
+    ("write jane ( at ) example.com", "write <email>"),
+    ("write jane{@}example.com", "write <email>"),
+    ("call +1 four one five 555 2671 now", "call <phone> now"),
+    ("the ſix ſeven of аll", "the ſix ſeven of аll"),
 ])
 def test_disguises(text, clear):
     assert pii.redacted(text) == clear
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(["at", "DOT", ".", "@", "(", "}", "[", ">", " ", "\n", "\u00a0", "-", "one", "Two", "plus", "com", "a", "\u00ad", "о", "é"]),
+                max_size=12).map("".join))
+def test_every_rewritten_text_is_looked_at(text):
+    assert pii.disguised(text) or pii.rewritten(text)[0] == text
+
+
+def test_every_look_alike_is_looked_at():
+    assert all(pii.disguised(chr(c)) for c in pii.LOOK_ALIKES)
+
+
 def test_odd_rows(odd_docs, no_docs):
     clean = pii.without_personal_data(odd_docs)
     assert clean.schema.names == odd_docs.schema.names and sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
