@@ -13,7 +13,7 @@ def test_reparameterised_questions(spark):
         (4, None, None), (5, "", 0.1), (None, ITEM, 0.1), (6, ITEM.upper(), 0.1)], "doc_id long, text string, share double")
     items = spark.createDataFrame([(7, ITEM), (8, None), (9, "Too short.")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["share"] for r in dc.leaked_items(docs, items).collect()}
-    assert set(found) >= {(1, 7), (2, 7)} and not {d for d, _ in found} & {3, 4, 5, None}
+    assert set(found) >= {(1, 7), (2, 7), (6, 7)} and not {d for d, _ in found} & {3, 4, 5, None}
     kept = dc.without_leaks(docs, items)
     assert kept.columns == docs.columns and {1, 2}.isdisjoint(r["doc_id"] for r in kept.collect())
 
@@ -26,6 +26,13 @@ def test_values_must_agree(spark):
     assert share[1] == 1 and share[2] < 1
 
 
+def test_case_does_not_count(spark):
+    item = "Der Bauer bringt am Morgen die Milch zur Molkerei und kauft auf der Straße Brot, Butter und Käse."
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item)], "doc_id long, text string")
+    assert {r["doc_id"]: r["share"] for r in dc.leaked_items(docs, items).collect()} == {1: 1, 2: 1, 3: 1}
+
+
 def test_corpus_leaks(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
