@@ -103,11 +103,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2
     of the item's windows that the document holds with consistent values, for
     each pair whose share is at least ``least_share``. Windows that are only
     found with their own values are left out of the share where that raises it.
-    Case and punctuation do not count. Null and empty texts, items shorter than
-    a window and rows without an id match nothing; rows that
+    Case and punctuation do not count. An item shorter than a window is one
+    window. Null and empty texts and rows without an id match nothing; rows that
     repeat an id count as one document.
     """
-    items = valued_windows(benchmark.select("item_id", "text"), "item_id", [WINDOW_WORDS])
+    items = valued_windows(benchmark.select("item_id", "text"), "item_id", [WINDOW_WORDS], whole=True)
     items = stored(items.withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at"), "items")
     # No more than WINDOW_WORDS rows.
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [WINDOW_WORDS]

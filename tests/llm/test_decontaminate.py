@@ -33,6 +33,14 @@ def test_case_does_not_count(spark):
     assert {r["doc_id"]: r["share"] for r in dc.leaked_items(docs, items).collect()} == {1: 1, 2: 1, 3: 1}
 
 
+def test_short_items_and_items_of_numbers(spark):
+    items = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "Add 3, 14, 15, 92, 65, 35, 89, 79 and 32.")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Quiz. What is 12 times 7? It is 84."), (2, "What is 13 times 7?"), (3, "First add 3, 14, 15, 92, 65, 35, 89, 79 and 32."),
+        (4, "Add 4, 14, 16, 92, 66, 35, 88, 79 and 31.")], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in dc.leaked_items(docs, items).collect()} == {(1, 1, 1), (3, 2, 1)}
+
+
 def test_corpus_leaks(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
