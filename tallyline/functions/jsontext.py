@@ -83,6 +83,11 @@ def document_text(schema: StructType, item_sep: str = ", ", kv_sep: str = ": ")
     return _render(row, schema, item_sep, kv_sep)
 
 
+def value_as_text(value: Column, dtype: DataType) -> Column:
+    """One value as it is written in ``document_text``."""
+    return _render(value, dtype, ", ", ": ")
+
+
 # A number with an exponent, and JSON text cut into strings, such numbers and what lies between them.
 _EXPONENT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]+(?![0-9.eE+-])"
 _PIECES = rf'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|{_EXPONENT}|-?[0-9][0-9.]*|[^"0-9-]++|.'

@@ -18,6 +18,11 @@ from pyspark.sql.types import DecimalType, IntegerType
 WIDE = DecimalType(24, 8)
 
 
+def amount(text: Column) -> Column:
+    """A number from JSON text; text that holds none gives NULL, a number too large for WIDE fails the job."""
+    return F.when(text.try_cast("decimal(38,10)").isNotNull(), text.cast(WIDE))
+
+
 def cents(col: Column, precision: int = 14) -> Column:
     """Round half up to cents and store as decimal(precision, 2)."""
     return F.round(col, 2).cast(DecimalType(precision, 2))

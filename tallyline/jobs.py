@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.jsontext import parsed_value
 from tallyline.operators.changes import count_changes
 from tallyline.operators.cursors import save_cursor
-from tallyline.plans import checks, marts, reports, staging
+from tallyline.operators.differences import differing_ranges, mended, table_differences
+from tallyline.plans import checks, marts, periods, reports, staging
+from tallyline.plans.document_changes import field_changes
 from tallyline.plans.refresh import (
     DEFAULT_DOCUMENT_CAP, STAGING_LOADS, WarehouseRefresh, detail_closure, staging_for,
 )
@@ -242,6 +244,64 @@ def unsettled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.read("cdm", "dm_settlement_report"))
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored in the shared folder and read back."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def restaurant_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and new customers per restaurant for days, weeks, months and years."""
+    closed = reports.closed_orders(SourceTables(spark, source_dir).order_docs())
+    return periods.reach_by_period(_written(periods.daily_reach(closed), "daily-reach"))
+
+
+def courier_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentiles of each courier's ratings, order amounts and delivery times, by month and year."""
+    r = _payout_inputs(spark, source_dir)
+    paid = marts.courier_delivery_fees(r.wh.read("dds", "fct_delivery"), r.wh.read("dds", "dm_deliveries"),
+                                       r.wh.read("dds", "dm_courier"))
+    values = r.wh.read("work", "delivery_values").where(F.col("delivery_id").isNotNull())
+    latest = values.groupBy(F.col("delivery_id").alias("delivery_key")).agg(
+        F.max(F.struct("update_ts", "data"))["data"].alias("data"))
+    monthly = _written(periods.monthly_distributions(periods.courier_measures(paid, latest)), "monthly-distributions")
+    return periods.percentiles_by_period(monthly)
+
+
+def order_money_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose money differs between the three source systems."""
+    from tallyline.plans.detail import decode_deliveries, latest_deliveries
+    sources = SourceTables(spark, source_dir)
+    values = decode_deliveries(staging.feed_values(sources.delivery_feed(), staging.DELIVERY_NUMBERS))
+    return reports.order_money_discrepancies(sources.order_docs(), sources.bonus_outbox(), latest_deliveries(decoded=values))
+
+
+def document_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in each new version of an order, restaurant or user document."""
+    sources = SourceTables(spark, source_dir)
+    tables = {"orders": "order_docs", "restaurants": "restaurant_docs", "users": "user_docs"}
+    return reduce(DataFrame.unionByName, [
+        field_changes(sources.read(table), SOURCES[table]).select(F.lit(name).alias("collection"), "*")
+        for name, table in tables.items()])
+
+
+def staging_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Staged documents that are missing, changed or left over in a copy of the table.
+
+    The copy is then mended from the listed rows alone and checked again; a
+    difference that is left fails the job.
+    """
+    columns = ["object_value", "update_ts"]
+    copy = _written(copy.select("object_id", *columns), "staging-copy")
+    found = _written(table_differences(source, copy, "object_id", columns), "staging-differences")
+    put_right = _written(mended(copy, found, "object_id"), "staging-mended")
+    if not differing_ranges(source, put_right, "object_id", columns).isEmpty():
+        raise RuntimeError("the copy still differs from its source after mending the listed rows")
+    return found.select("object_id", "difference", F.col("source.update_ts").alias("source_update_ts"),
+                        F.col("copy.update_ts").alias("copy_update_ts"))
+
+
 # ---------------------------------------------------------------- refreshes and cursors
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,6 +575,13 @@ def streaming_settlement_report(spark: SparkSession, source_dir: str) -> DataFra
         *CDM["dm_settlement_report"].fieldNames())
 
 
+def sales_awaiting_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus sale lines released as soon as their order has arrived, both read as streams."""
+    from tallyline.streaming.sales import stream_released_sales
+    SourceTables(spark, source_dir)
+    return stream_released_sales(spark, source_dir, shared_dir(spark, "released-sales"), shared_dir(spark, "stream-checkpoint"))
+
+
 # ---------------------------------------------------------------- paged API
 
 def _fetched_pages(spark: SparkSession, table: str, fetch, page_size: int, warehouse: Warehouse | None) -> DataFrame:

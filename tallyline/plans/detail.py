@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType
 
-from tallyline.functions.money import WIDE, cents, whole
+from tallyline.functions.money import WIDE, amount, cents, whole
 from tallyline.functions.timefmt import parse_wall_clock, round_to_second
 from tallyline.operators.merge import insert_if_absent, upsert
 from tallyline.operators.quality import rule_violations
@@ -91,7 +91,8 @@ def load_dm_timestamps(stg_orders: DataFrame, stored: DataFrame | None = None) -
     for pred in rules.values():
         ok = ok & F.coalesce(pred, F.lit(True))
     rejects = _rejects(rule_violations(rows, F.col("order_key"), rules), "dm_timestamps")
-    return Load(upsert(stored, rows.where(ok), ["id"], keep_from_target=(), id_col=None), rejects)
+    # The batch holds every staged order, so a stored row it lacks was rejected since.
+    return Load(upsert(stored, rows.where(ok), ["id"], keep_from_target=(), id_col=None, drop_absent=True), rejects)
 
 
 def menu_items(restaurant_versions: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def load_dm_products(restaurant_versions: DataFrame, dm_restaurants: DataFrame,
     key = F.concat_ws("/", "restaurant_key", "product_id")
     rejects = _rejects(rule_violations(rows, key, rules), "dm_products")
     good = rows.where(F.coalesce(rules["product_price_non_negative"], F.lit(True)))
-    merged = upsert(stored, good, ["restaurant_key", "product_id"], order_by=["restaurant_key", "product_id"])
+    merged = upsert(stored, good, ["restaurant_key", "product_id"], order_by=["restaurant_key", "product_id"],
+                    drop_absent=True)
     return Load(merged, rejects)
 
 
@@ -154,7 +156,7 @@ def decode_deliveries(stg_deliveries: DataFrame) -> DataFrame:
     return parsed.select(
         "data", "load_ts", "update_ts", *[f[c].alias(c) for c in ("order_id", "delivery_id", "courier_id", "address")],
         parse_wall_clock(f["delivery_ts"]).alias("delivery_ts"),
-        *[f[c].try_cast(WIDE).alias(c) for c in ("rate", "sum", "tip_sum")])
+        *[amount(f[c]).alias(c) for c in ("rate", "sum", "tip_sum")])
 
 
 def latest_deliveries(stg_deliveries: DataFrame | None = None, decoded: DataFrame | None = None) -> DataFrame:
@@ -301,7 +303,7 @@ def sale_lines(stg_events: DataFrame) -> DataFrame:
     bad_events = lines.where(bad).select("event_id").distinct()
     good = lines.join(bad_events, "event_id", "left_anti")
     return good.select("event_id", "event_ts", "pos", "order_key", F.col("f.product_id").alias("product_key"),
-                       *[F.col(f"f.{c}").try_cast(WIDE).alias(c) for c in SALE_LINE_NUMBERS])
+                       *[amount(F.col(f"f.{c}")).alias(c) for c in SALE_LINE_NUMBERS])
 
 
 def load_fct_product_sales(stg_events: DataFrame, dm_orders: DataFrame, dm_products: DataFrame,
