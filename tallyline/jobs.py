@@ -20,6 +20,8 @@ from tallyline.operators.changes import count_changes
 from tallyline.operators.cursors import save_cursor
 from tallyline.operators.differences import differing_ranges, mended, table_differences
 from tallyline.plans import checks, marts, periods, reports, staging
+from tallyline.plans.addresses import address_groups
+from tallyline.plans.detail import decode_deliveries, latest_deliveries
 from tallyline.plans.document_changes import field_changes
 from tallyline.plans.refresh import (
     DEFAULT_DOCUMENT_CAP, STAGING_LOADS, WarehouseRefresh, detail_closure, staging_for,
@@ -271,12 +273,19 @@ def courier_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_money_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose money differs between the three source systems."""
-    from tallyline.plans.detail import decode_deliveries, latest_deliveries
     sources = SourceTables(spark, source_dir)
     values = decode_deliveries(staging.feed_values(sources.delivery_feed(), staging.DELIVERY_NUMBERS))
     return reports.order_money_discrepancies(sources.order_docs(), sources.bonus_outbox(), latest_deliveries(decoded=values))
 
 
+def delivery_address_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery addresses with the group of spellings each belongs to, and how many deliveries went there."""
+    values = _written(decode_deliveries(staging.feed_values(SourceTables(spark, source_dir).delivery_feed(),
+                                                            staging.DELIVERY_NUMBERS)), "delivery-values")
+    addresses = _written(values.select("address").where(F.col("address").isNotNull()).distinct(), "addresses")
+    return address_groups(addresses, latest_deliveries(decoded=values))
+
+
 def document_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What changed in each new version of an order, restaurant or user document."""
     sources = SourceTables(spark, source_dir)
@@ -666,7 +675,6 @@ def upsert_users_in_two_loads(spark: SparkSession, source_dir: str,
 def conform_delivery_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivery's latest amounts conformed to the fact's integer columns (rounded, overflow fails)."""
     from tallyline.operators.quality import conform_types
-    from tallyline.plans.detail import latest_deliveries
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
     values = staging.feed_values(SourceTables(spark, source_dir).delivery_feed(), staging.DELIVERY_NUMBERS)
     latest = latest_deliveries(values)
