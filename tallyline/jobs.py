@@ -19,7 +19,7 @@ from tallyline.functions.jsontext import parsed_value
 from tallyline.operators.changes import count_changes
 from tallyline.operators.cursors import save_cursor
 from tallyline.operators.differences import differing_ranges, mended, table_differences
-from tallyline.plans import checks, marts, periods, reports, staging
+from tallyline.plans import checks, marts, pay_runs, periods, reports, staging
 from tallyline.plans.addresses import address_groups
 from tallyline.plans.detail import decode_deliveries, latest_deliveries
 from tallyline.plans.document_changes import field_changes
@@ -271,6 +271,15 @@ def courier_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return periods.percentiles_by_period(monthly)
 
 
+def courier_pay_runs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The ledger of monthly pay runs; deliveries of unknown couriers are stored as rule violations."""
+    sources, wh = SourceTables(spark, source_dir), warehouse or Warehouse(spark, shared_dir(spark, "warehouse"))
+    rewards = _written(pay_runs.delivery_rewards(sources.delivery_feed()), "delivery-rewards")
+    couriers = _written(pay_runs.known_couriers(sources.courier_feed()), "known-couriers")
+    wh.write("quarantine", "mart_rules", pay_runs.unknown_courier_violations(rewards, couriers))
+    return _written(pay_runs.pay_ledger(rewards, couriers), "pay-ledger")
+
+
 def order_money_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose money differs between the three source systems."""
     sources = SourceTables(spark, source_dir)
