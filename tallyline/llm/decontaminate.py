@@ -29,6 +29,8 @@ PLAIN_TOKEN = rf"({NUMBER}|\p{{L}}+|%)"
 WINDOW_WORDS = 8
 # Windows with fewer plain words are matched with their values only.
 LEAST_PLAIN_WORDS = 4
+# Items of fewer words occur in texts that never saw the benchmark.
+LEAST_ITEM_WORDS = 3
 # Benchmarks up to this many windows are sent to every task whole; larger ones are shuffled by hash.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -104,10 +106,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2
     each pair whose share is at least ``least_share``. Windows that are only
     found with their own values are left out of the share where that raises it.
     Case and punctuation do not count. An item shorter than a window is one
-    window. Null and empty texts and rows without an id match nothing; rows that
+    window; one of one or two words is not looked for. Null and empty texts and rows without an id match nothing; rows that
     repeat an id count as one document.
     """
-    items = valued_windows(benchmark.select("item_id", "text"), "item_id", [WINDOW_WORDS], whole=True)
+    items = valued_windows(benchmark.select("item_id", "text"), "item_id", [WINDOW_WORDS], whole=True).where(F.col("length") >= LEAST_ITEM_WORDS)
     items = stored(items.withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at"), "items")
     # No more than WINDOW_WORDS rows.
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [WINDOW_WORDS]

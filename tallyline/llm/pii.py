@@ -141,13 +141,17 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
         return base, base
     clear, starts, origin = rewritten(text)
     found = set(base)
+    # Plain identifiers of one kind do not overlap: only the last that starts before a place can cover it.
+    covered = {k: ([s for kind, s, _ in base if kind == k], [e for kind, _, e in base if kind == k]) for k in KINDS}
     for kind, start, end in plain_spans(clear):
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         a, _, copied = origin[first]
         a += start - starts[first] if copied else 0
         b, stop, copied = origin[last]
         b = b + end - starts[last] if copied else stop
-        if not any(k == kind and s <= a and b <= e for k, s, e in base):
+        before_a, ends = covered[kind]
+        at = bisect_right(before_a, a) - 1
+        if at < 0 or ends[at] < b:
             found.add((kind, a, b))
     return base, sorted(found, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 

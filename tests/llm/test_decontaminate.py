@@ -41,6 +41,12 @@ def test_short_items_and_items_of_numbers(spark):
     assert {(r["doc_id"], r["item_id"], r["share"]) for r in dc.leaked_items(docs, items).collect()} == {(1, 1, 1), (3, 2, 1)}
 
 
+def test_items_of_one_or_two_words_drop_no_document(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "the valley")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Yes, we went to the market."), (2, "Down in the valley.")], "doc_id long, text string")
+    assert dc.without_leaks(docs, items).count() == 2
+
+
 def test_corpus_leaks(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()

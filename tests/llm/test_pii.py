@@ -1,6 +1,7 @@
 """All identifiers here are made up for the tests."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,3 +61,10 @@ def test_odd_rows(odd_docs, no_docs):
     clean = pii.without_personal_data(odd_docs)
     assert clean.schema.names == odd_docs.schema.names and sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
     assert pii.without_personal_data(no_docs).count() == 0
+
+
+def test_many_identifiers_beside_a_disguise_take_linear_time():
+    begin = time.monotonic()
+    base, found = pii.find_spans("a@example.com " * 100_000 + "jane (at) example (dot) org")
+    assert len(base) == 100_000 and len(found) == 100_001
+    assert time.monotonic() - begin < 20
