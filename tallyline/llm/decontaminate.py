@@ -98,6 +98,14 @@ def valued_windows(rows: DataFrame, key: str, lengths: list[int], whole: bool =
             .select(key, "at", "strong", "length", "form.hash", "form.slots"))
 
 
+def _standing_alone(text: Column) -> Column:
+    """A pattern for texts that have an item's words, whatever its values, as sentences or lines of their own."""
+    words = F.transform(template_tokens(text, values=False), lambda word: (
+        F.when(word.startswith("<num"), F.lit(r"\p{Nd}+(?:[.,]\p{Nd}+)*")).when(word.startswith("<"), F.lit(r"(?:\p{L}+|%)")).otherwise(word)))
+    return F.concat(F.lit(r"(?:^|[.!?:;\n])[^\p{L}\p{Nd}]*"), F.array_join(words, r"[^\p{L}\p{Nd}]*"),
+                    F.lit(r"[^\p{L}\p{Nd}]*?(?:[.!?\n]|$)"))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2) -> DataFrame:
     """Documents that contain a benchmark item, with replaced figures or names or without.
 
@@ -106,8 +114,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2
     each pair whose share is at least ``least_share``. Windows that are only
     found with their own values are left out of the share where that raises it.
     Case and punctuation do not count. An item shorter than a window is one
-    window; one of one or two words is not looked for. Null and empty texts and rows without an id match nothing; rows that
-    repeat an id count as one document.
+    window and counts only where it stands alone, as sentences or lines of its
+    own; one of one or two words is not looked for. Null and empty texts and
+    rows without an id match nothing; rows that repeat an id count as one document.
     """
     items = valued_windows(benchmark.select("item_id", "text"), "item_id", [WINDOW_WORDS], whole=True).where(F.col("length") >= LEAST_ITEM_WORDS)
     items = stored(items.withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at"), "items")
@@ -136,11 +145,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2
     windows, strong = F.count_distinct("item_at"), F.count_distinct(F.when(F.col("strong"), F.col("item_at")))
     matched = (pairs.join(bound, pair, "left").where((F.size("slots") == 0) | agreed)
                .groupBy(*pair).agg(windows.alias("matched_windows"), strong.alias("matched_strong")))
-    totals = items.groupBy("item_id").agg(windows.alias("windows"), strong.alias("strong_windows"))
+    totals = items.groupBy("item_id").agg(windows.alias("windows"), strong.alias("strong_windows"), F.max("length").alias("length"))
     share = F.greatest(F.col("matched_windows") / F.col("windows"),
                        F.when(F.col("strong_windows") > 0, F.col("matched_strong") / F.col("strong_windows")))
-    return (matched.join(totals, "item_id").select("doc_id", "item_id", "matched_windows", share.alias("share"))
-            .where(F.col("share") >= least_share))
+    leaks = (matched.join(totals, "item_id").withColumn("share", share).where(F.col("share") >= least_share)
+             .select("doc_id", "item_id", "matched_windows", "share", "length"))
+    if min(lengths) == WINDOW_WORDS:
+        return leaks.drop("length")
+    leaks = stored(leaks, "leaks")
+    patterns = benchmark.select("item_id", _standing_alone(F.col("text")).alias("pattern"))
+    alone = (docs.select("doc_id", "text").join(leaks.where(F.col("length") < WINDOW_WORDS), "doc_id").join(patterns, "item_id")
+             .where(F.rlike(_folded(_unmarked(F.col("text"))), F.col("pattern"))).select(*leaks.columns).distinct())
+    return leaks.where(F.col("length") == WINDOW_WORDS).unionByName(alone).drop("length")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.2) -> DataFrame:

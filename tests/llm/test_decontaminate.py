@@ -47,6 +47,14 @@ def test_items_of_one_or_two_words_drop_no_document(spark):
     assert dc.without_leaks(docs, items).count() == 2
 
 
+def test_short_items_count_only_where_they_stand_alone(spark):
+    items = spark.createDataFrame([(1, "down in the valley"), (2, "How tall is Maria? Tell me.")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "They lived down in the valley for years."), (2, "A song:\n\"Down in the valley\"\nIt is old."),
+        (3, "Quiz. How tall is Maria? Tell me! Thanks."), (4, "Ask how tall is Maria, tell me later."), (5, None)], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in dc.leaked_items(docs, items).collect()} == {(2, 1), (3, 2)}
+
+
 def test_corpus_leaks(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
