@@ -124,11 +124,16 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: i
     stays. Documents without an id cannot be told apart and all stay.
     """
     found = near_duplicates(docs.select("doc_id", "text"), shingle_words, distance)
-    survivors = stored(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows_of_id")),
-                       "survivors")
-    once = docs.join(survivors.where("rows_of_id = 1").select("doc_id"), "doc_id", "left_semi")
-    again = docs.join(survivors.where("rows_of_id > 1").select("doc_id"), "doc_id", "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"])).unionByName(docs.where("doc_id is null"))
+    # Most documents stay untouched, so only the ids of the others meet the texts.
+    others = stored(found.where("doc_id is not null").groupBy("doc_id")
+                    .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+                    .where("n > 1 or not stays").select("doc_id", "stays"), "duplicates")
+    once = docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = others.where("stays")
+    if repeated.isEmpty():
+        return once
+    again = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
