@@ -120,10 +120,9 @@ def word_streams(docs: DataFrame, plans: list[SourcePlan], rows: int) -> DataFra
 
 
 def _blocks_of(block_words: int) -> Column:
-    """Numbers of the blocks that a document's words fall into; none for an empty document."""
+    """Numbers of the blocks that a document's words fall into."""
     first, size = F.col("first_word"), F.col("size")
-    span = F.sequence(F.floor(first / block_words), F.floor((first + F.greatest(size, F.lit(1)) - 1) / block_words))
-    return F.when(size > 0, span)
+    return F.sequence(F.floor(first / block_words), F.floor((first + size - 1) / block_words))
 
 
 def _overlap(block: Column, block_words: int) -> tuple[Column, Column]:
@@ -133,6 +132,17 @@ def _overlap(block: Column, block_words: int) -> tuple[Column, Column]:
     return start, end - start
 
 
+def _one_row_each(marked: DataFrame, counted: DataFrame, document: list[str]) -> DataFrame:
+    """``marked`` with one row for rows that are alike in the columns of ``document``."""
+    repeated = stored(counted.groupBy(*document).count().where("count > 1").drop("count"), "repeated")
+    if repeated.isEmpty():
+        return marked
+    alike = repeated.select(*[F.col(c).alias(f"repeated_{c}") for c in document])
+    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in document]
+    return (marked.join(alike, same, "left_anti")
+            .unionByName(marked.join(alike, same, "left_semi").dropDuplicates(document)))
+
+
 def mix_counts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block_words: int = 128,
                shard_slots: int = 8192, seed: int = 7) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
@@ -147,15 +157,17 @@ def mix_counts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block_wo
     plans = plan_mix(sized, weights, block_words)
     times = (drawn_slots(spark, plans, shard_slots, seed)
              .groupBy("source_no", "block").agg(F.count("*").alias("times")))
-    streams = word_streams(sized, plans, sized.count())
-    pieces = streams.withColumn("block", F.explode_outer(_blocks_of(block_words)))
+    streams = word_streams(sized.where("size > 0"), plans, sized.count())
+    pieces = streams.withColumn("block", F.explode(_blocks_of(block_words)))
     pieces = pieces.withColumn("words", _overlap(F.col("block"), block_words)[1])
     taken = (pieces.join(times, ["source_no", "block"], "left")
-             .groupBy("source_no", "bucket", "doc_id", "first_word", "size")
-             .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"), F.count("*").alias("n")))
-    known = spark.createDataFrame([(p.number, p.size, p.target) for p in plans],
-                                  "source_no int, source_size long, target double")
-    return (taken.join(F.broadcast(known), "source_no")
+             .groupBy("source", "source_no", "bucket", "doc_id", "first_word", "size")
+             .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")))
+    empty = sized.where("size = 0").select("source", "doc_id", "size", F.lit(0).cast("long").alias("taken"))
+    rows = taken.select("source", "doc_id", "size", "taken").unionByName(empty)
+    known = spark.createDataFrame([(p.source, p.size, p.target) for p in plans],
+                                  "name string, source_size long, target double")
+    return (rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["name"]))
             .select("doc_id", "size", "source_size", "target", "taken"))
 
 
@@ -165,26 +177,34 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block_w
 
     ``shard`` and ``slot`` give the place in the output, ``first_word`` the
     order within the slot, ``text`` the words taken, joined by single spaces.
+    Null and empty texts have no words to take; repeated rows are each taken.
+
+    Places are worked out for rows without their texts. Each document then gets
+    the list of its places, so the texts are shuffled once.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size"), "text").where("size > 0")
-    counted = stored(sized.drop("text"), "sizes")
+    marked = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
+    counted = stored(marked.select("doc_id", "source", "text_hash", size.alias("size")).where("size > 0"), "sizes")
     plans = plan_mix(counted, weights, block_words)
-    streams = word_streams(sized, plans, counted.count())
-
-    def piece(words: Column, block: Column) -> Column:
-        start, length = _overlap(block, block_words)
-        return F.struct(block.alias("block"), F.greatest(F.col("first_word"), block * block_words).alias("first_word"),
-                        F.array_join(F.slice(words, (start + 1).cast("int"), length.cast("int")), " ").alias("text"))
-
-    # The outer transform splits the text once for all of its blocks.
-    pieces = F.transform(F.array(F.regexp_extract_all("text", F.lit(f"({WORD})"))),
-                         lambda words: F.transform(_blocks_of(block_words), lambda block: piece(words, block)))[0]
-    parts = streams.select("source_no", "source", "doc_id", F.explode(pieces).alias("piece")).select(
-        "source_no", "source", "doc_id", "piece.*")
-    return (drawn_slots(spark, plans, shard_slots, seed).join(parts, ["source_no", "block"])
-            .select("shard", "slot", "first_word", "doc_id", "source", "text"))
+    start, length = _overlap(F.col("block"), block_words)
+    place = F.struct("shard", "slot", F.greatest(F.col("first_word"), F.col("block") * block_words).alias("first_word"),
+                     (start + 1).cast("int").alias("start"), length.cast("int").alias("length"))
+    document = ["doc_id", "source", "text_hash"]
+    places = (word_streams(counted, plans, counted.count()).withColumn("block", F.explode(_blocks_of(block_words)))
+              .join(drawn_slots(spark, plans, shard_slots, seed), ["source_no", "block"])
+              .select(*document, "source_no", F.col("first_word").alias("stream_at"), place.alias("place"))
+              # One list for each row of the corpus, as long as the row's text at most.
+              .groupBy(*document, "source_no", "stream_at").agg(F.collect_list("place").alias("places"))
+              .select(*[F.col(c).alias(f"placed_{c}") for c in document], "places"))
+
+    same = [marked[c].eqNullSafe(places[f"placed_{c}"]) for c in document]
+    placed = _one_row_each(marked, counted, document).join(places, same)
+    # The outer transform splits the text once for all of its places.
+    pieces = F.transform(F.array(F.regexp_extract_all("text", F.lit(f"({WORD})"))), lambda words: F.transform(
+        "places", lambda p: p.withField("text", F.array_join(F.slice(words, p["start"], p["length"]), " "))))[0]
+    return (placed.select("doc_id", "source", F.explode(pieces).alias("piece"))
+            .select("piece.shard", "piece.slot", "piece.first_word", "doc_id", "source", "piece.text"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,13 @@ def test_texts_hold_the_words_counted(odd_docs, no_docs):
         F.sum(F.size(F.split("text", " "))).alias("words")).collect()
     assert {str(r["doc_id"]): r["words"] for r in texts} == {d: r["taken"] for d, r in counts.items() if r["taken"]}
     assert mixing.mix_counts(no_docs).count() == mixing.mixed_texts(no_docs).count() == 0
+
+
+def test_rows_keep_their_number_and_repeated_ones_fill_their_own_places(spark):
+    rows = [(1, "a b c d e", "x"), (1, "a b c d e", "x"), (None, "f g", None), (None, "f g", None), (2, "", "x"), (2, "", "x"), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix_counts(docs, block_words=2).count() == len(rows)
+    slots = mixing.mixed_texts(docs, block_words=2).collect()
+    assert len({(r["slot"], r["first_word"]) for r in slots}) == len(slots)
+    taken = mixing.mix_counts(docs, block_words=2).agg(F.sum("taken")).first()[0]
+    assert sum(len(r["text"].split()) for r in slots) == taken
