@@ -661,6 +661,26 @@ def api_load_runs(spark: SparkSession, runs: DataFrame, fetch, page_size: int =
     return reduce(DataFrame.unionByName, logs)
 
 
+def api_stream_ingest(spark: SparkSession, fetches: dict, page_size: int = 50,
+                      warehouse: Warehouse | None = None, folder: str | None = None) -> DataFrame:
+    """Couriers and deliveries staged from the API as streams, with a row for each page served so far.
+
+    ``fetches`` maps couriers and deliveries to ``fetch(offset, limit)``
+    functions. Give the same ``warehouse`` and ``folder`` again to go on where
+    an earlier run stopped.
+    """
+    from tallyline.streaming.api_pages import ingest_api
+    from tallyline.streaming.ingest import StreamingStaging
+    merging = StreamingStaging(warehouse or Warehouse(spark, shared_dir(spark, "warehouse")))
+    folder = folder or shared_dir(spark, "api-streams")
+    logs = []
+    for table, fetch in fetches.items():
+        landed = ingest_api(spark, table, fetch, merging, f"{folder}/{table}", page_size)
+        log = reports.page_log(staging.decode_feed(landed, FEED_NUMBERS[table]))
+        logs.append(log.select(F.lit(table).alias("resource"), *log.columns))
+    return reduce(DataFrame.unionByName, logs)
+
+
 # ---------------------------------------------------------------- operators on their own
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
