@@ -420,12 +420,11 @@ def resume_after_failed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for table in STAGING_LOADS:
         key = TABLE_KEYS["stg", table][0]
         r.stage(table, crash_before_cursor=True)
-        first_version = r.wh.versions("stg", table)[-1]
+        first = _written(r.wh.read("stg", table).select(key, F.col("id").alias("first_id")), "first-ids")
         run = r.stage(table)
         if run.error:
             raise RuntimeError(run.error)
         after = r.wh.read("stg", table)
-        first = r.wh.read("stg", table, first_version).select(key, F.col("id").alias("first_id"))
         stats = after.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).collect()[0]
         moved = (after.select(key, "id").join(first, key)
                  .where(F.col("id") != F.col("first_id")).count()) if key != "id" else 0
@@ -461,9 +460,11 @@ def incremental_warehouse_refresh(spark: SparkSession, source_dir: str,
     """A refresh up to ``cutoff`` and one of everything later; what the second changed in every table."""
     wh = Warehouse(spark, shared_dir(spark, "warehouse"))
     new_refresh(spark, source_dir, cutoff=cutoff, warehouse=wh).run()
-    before = {(layer, table): wh.latest(layer, table) for layer, table in TABLE_KEYS}
+    # Documents are merged in place, so what is there now has to be kept apart.
+    before = {(layer, table): _written(wh.read(layer, table), "before-refresh") if table.startswith("ordersystem_")
+              else wh.read(layer, table) for layer, table in TABLE_KEYS}
     new_refresh(spark, source_dir, warehouse=wh).run()
-    counts = [count_changes(wh.read(layer, table, before[layer, table]), wh.read(layer, table), keys,
+    counts = [count_changes(before[layer, table], wh.read(layer, table), keys,
                             business_columns(layer, table)).select(F.lit(table).alias("table_name"), "*")
               for (layer, table), keys in TABLE_KEYS.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -1,7 +1,8 @@
 """Merges of a batch into a target table, each returning the new target.
 
-Plain Parquet has no row-level update, so every merge computes the whole new
-table as a DataFrame; the caller writes it to a fresh location. Each merge is
+Plain Parquet has no row-level update, so every merge computes the new rows of
+the table it is given as a DataFrame; the caller writes them. That table can be
+the few key buckets a batch touches (see ``buckets``). Each merge is
 one shuffle: target and batch rows are unioned, grouped on the merge key, and
 one row per key is picked by a priority, the same way ``MERGE`` would resolve
 it. Rows that arrive without an id get the next surrogate ids in natural-key
@@ -28,14 +29,16 @@ _OLD = "_merge_old"
 _APART = "_merge_apart"
 
 
-def _finish(merged: DataFrame, target: DataFrame | None, columns: Sequence[str], order_by, id_col: str | None):
+def _finish(merged: DataFrame, target: DataFrame | None, columns: Sequence[str], order_by, id_col: str | None,
+            numbered_in: DataFrame | None = None):
+    """``columns`` of the merged rows; new ones get ids after the greatest in ``numbered_in``, or in ``target``."""
     if id_col is None:
         return merged.select(*columns)
     if target is None:
         return add_new_ids(merged.drop(id_col), None, order_by, id_col=id_col).select(*columns)
     old = merged.where(F.col(id_col).isNotNull()).select(*columns)
     new = merged.where(F.col(id_col).isNull()).drop(id_col)
-    numbered = add_new_ids(new, target, order_by, id_col=id_col)
+    numbered = add_new_ids(new, target if numbered_in is None else numbered_in, order_by, id_col=id_col)
     return old.unionByName(numbered.select(*columns))
 
 
@@ -125,11 +128,13 @@ def content_upsert(target: DataFrame | None, values: DataFrame, value_col: str =
     return _finish(merged, target, cols, [value_col], "id")
 
 
-def land_documents(target: DataFrame | None, docs: DataFrame) -> DataFrame:
+def land_documents(target: DataFrame | None, docs: DataFrame, numbered_in: DataFrame | None = None) -> DataFrame:
     """Keep the latest document per ``object_id``: greatest ``update_ts``, then greatest text.
 
     ``docs`` holds ``object_id, object_value, update_ts, object_doc`` rows; exact
     repeats collapse, and an older snapshot never replaces a newer stored one.
+    If ``target`` is only a part of a table, ``numbered_in`` is the whole one,
+    whose ids new documents continue.
     """
     cols = ["id", "object_id", "object_value", "update_ts", "object_doc"]
     batch = docs.withColumn("id", F.lit(None).cast("long")).select(*cols)
@@ -137,7 +142,7 @@ def land_documents(target: DataFrame | None, docs: DataFrame) -> DataFrame:
     latest = F.max(F.struct("update_ts", "object_value", "object_doc")).alias("w")
     merged = (union.groupBy("object_id").agg(latest, F.max("id").alias("id"))
               .select("id", "object_id", "w.object_value", "w.update_ts", "w.object_doc"))
-    return _finish(merged, target, cols, ["object_id"], "id")
+    return _finish(merged, target, cols, ["object_id"], "id", numbered_in)
 
 
 def append_with_identity(target: DataFrame | None, batch: DataFrame, source_key: str = "source_id",

@@ -210,8 +210,8 @@ class WarehouseRefresh:
                 run.batches.append((0, cursor))
                 return run
             rows_read = batch.count()
-            stored = self.wh.read_or_none("stg", table)
-            self.wh.write("stg", table, staging.stage_documents(stored, batch, schema))
+            self.wh.merge("stg", table, "object_id", batch.select("_id"),
+                          lambda part, whole: staging.stage_documents(part, batch, schema, whole))
             if table == "ordersystem_restaurants":
                 self._log_restaurant_versions(batch)
             if crash_before_cursor:

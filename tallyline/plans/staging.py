@@ -41,9 +41,10 @@ def document_batch(docs: DataFrame, schema: StructType) -> DataFrame:
                        F.col("update_ts"), doc.alias("object_doc"))
 
 
-def stage_documents(stored: DataFrame | None, docs: DataFrame, schema: StructType) -> DataFrame:
+def stage_documents(stored: DataFrame | None, docs: DataFrame, schema: StructType,
+                    numbered_in: DataFrame | None = None) -> DataFrame:
     """Merge a batch of documents into the staged collection: latest per id, stable ids."""
-    return land_documents(stored, document_batch(docs, schema))
+    return land_documents(stored, document_batch(docs, schema), numbered_in)
 
 
 def staged_document_view(staged: DataFrame) -> DataFrame:

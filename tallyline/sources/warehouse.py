@@ -5,16 +5,19 @@ to a new version and only counts once Spark's commit marker (``_SUCCESS``) is
 there, so a crash mid-write leaves the previous version in place, and a
 merge can read the current version while writing the next one. Reads take
 the newest committed version under the table's declared schema; a table
-never written reads as empty. Paths go through Hadoop's file system API, so
+never written reads as empty. Tables that small batches are merged into are kept
+by key bucket instead, and a merge replaces buckets of the newest version. Paths go through Hadoop's file system API, so
 the root can be any shared file system the cluster uses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallyline.operators.buckets import BUCKET, BUCKETS, merge_into_buckets, write_buckets
 from tallyline.operators.quality import conform_types
 from tallyline.schemas import (
     DELIVERY_VALUES, LAYERS, LATEST_DELIVERIES, QUALITY_SUMMARY, QUARANTINE, RESTAURANT_DOCS, VIOLATIONS,
@@ -35,8 +38,10 @@ EXTRA_TABLES: dict[str, dict[str, StructType]] = {
 class Warehouse:
     """Versioned layer tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int = 8):
+        """``key_buckets`` is how many buckets new staging tables get; a bucket should be a few files."""
         self.spark = spark
+        self.key_buckets = key_buckets
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -62,8 +67,11 @@ class Warehouse:
                 found.append(int(name[1:]))
         return sorted(found)
 
+    def _version_dir(self, layer: str, table: str, version: int) -> str:
+        return f"{self.table_dir(layer, table)}/v{version:06d}"
+
     def _committed(self, layer: str, table: str, version: int) -> bool:
-        marker = f"{self.table_dir(layer, table)}/v{version:06d}/_SUCCESS"
+        marker = f"{self._version_dir(layer, table, version)}/_SUCCESS"
         return self._fs.exists(self._Path(marker))
 
     def latest(self, layer: str, table: str) -> int | None:
@@ -86,7 +94,7 @@ class Warehouse:
         v = self.latest(layer, table) if version is None else version
         if v is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.table_dir(layer, table)}/v{v:06d}")
+        return self.spark.read.schema(schema).parquet(self._version_dir(layer, table, v)).select(*schema.fieldNames())
 
     def read_or_none(self, layer: str, table: str) -> DataFrame | None:
         """Like ``read``, but ``None`` for a table never written (a first load)."""
@@ -101,6 +109,28 @@ class Warehouse:
         conform_types(df, schema).write.mode("errorifexists").parquet(path)
         return v
 
+    def merge(self, layer: str, table: str, key: str, batch_keys: DataFrame,
+              merge: Callable[[DataFrame | None, DataFrame | None], DataFrame]) -> list[int] | None:
+        """Merge a batch into a table kept by buckets of ``key``, rewriting only those the batch touches.
+
+        ``merge`` gets the stored rows of these buckets and the whole stored
+        table, both ``None`` at first, and returns the buckets' new rows; it
+        must keep every stored key. ``batch_keys`` has the batch's keys as its
+        only column. The newest version changes in place. Returns the buckets
+        rewritten, or ``None`` where the whole table was written.
+        """
+        schema, v = self.schema(layer, table), self.latest(layer, table)
+        if v is not None and self._fs.globStatus(self._Path(f"{self._version_dir(layer, table, v)}/{BUCKETS}=*")):
+            path = self._version_dir(layer, table, v)
+            with_buckets = [*schema.fields, *[StructField(c, IntegerType()) for c in (BUCKETS, BUCKET)]]
+            placed = self.spark.read.schema(StructType(with_buckets)).parquet(path)
+            whole = self.read(layer, table)
+            return merge_into_buckets(placed, path, [key], batch_keys, lambda part: conform_types(merge(part, whole), schema))
+        stored = self.read_or_none(layer, table)
+        path = self._version_dir(layer, table, 1 + max(self._version_dirs(layer, table), default=0))
+        write_buckets(conform_types(merge(stored, stored), schema), path, [key], self.key_buckets)
+        return None
+
     def create(self, layer: str, table: str) -> int:
         """Create an empty table (a first version with no rows) if it has never been written."""
         if not self.exists(layer, table):
