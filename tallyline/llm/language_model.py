@@ -1,21 +1,24 @@
 """Perplexity of documents under a class-based bigram model.
 
 Exchange clustering sorts frequent words into classes so that a word's class
-predicts the class of the next; a rarer word joins the class of the frequent
-words that end like it. A text's probability is the product of the class
-transitions and of each word's share of its class, both smoothed.
+predicts the class of the next. Every other word of the training texts then
+moves to the class that most raises the likelihood, from the classes counted
+beside it; only words that training never saw join a class by their ending. A
+text's probability is the product of the class transitions and of each word's
+share of its class, both smoothed.
 
 All counts come from the whole corpus, those behind the clustering too; only the
 table of which frequent word follows which reaches Spark's driver. To score,
-documents are dealt into blocks, a block asks for the counts of its own words,
-and the answer meets the block's texts in one task. So no task needs the whole
-vocabulary.
+documents are dealt into blocks, a block asks for the counts and classes of its
+own words, and the answer meets the block's texts in one task. So no task needs
+the whole vocabulary.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.tables import count_in_texts, id_remainder, read_table, stored
+from tallyline.llm.tables import ROWS_AT_A_TIME, count_in_texts, id_remainder, read_table, stored
 
 # The end of a document as a token; no word is empty.
 END = b""
@@ -31,6 +34,8 @@ UNSEEN = 0.1
 # Weight of a class's overall share against the transitions counted.
 TRANSITION_PRIOR = 5.0
 BLOCK_BYTES = 32 << 20
+# What the class of its ending counts for when a word is placed, in units of log-likelihood.
+ENDING_PRIOR = 6.0
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -40,13 +45,18 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class WordClasses:
-    """Class of each frequent word and, for the others, of each known ending; the end has class 0 to itself."""
+    """Class of each frequent word and of each known ending; the end has class 0 to itself.
+
+    ``others`` has the ``word`` and ``placed`` class of every other training word.
+    """
 
     words: dict[bytes, int]
     endings: dict[bytes, int]
     count: int
+    others: DataFrame | None = None
 
     def of(self, word: bytes) -> int:
+        """Class of a frequent word, or the one that a word's ending suggests."""
         found = self.words.get(word)
         for size in (4, 3, 2, 1):
             if found is None:
@@ -126,7 +136,54 @@ def learn_classes(docs: DataFrame, classes: int = 40, frequent: int = 1000) -> W
         for size in (1, 2, 3, 4):
             if len(word) > size:
                 votes.setdefault(word[-size:], np.zeros(classes))[cluster] += 1
-    return WordClasses(dict(zip(words, label.tolist())), {e: int(v.argmax()) for e, v in votes.items()}, classes)
+    known = WordClasses(dict(zip(words, label.tolist())), {e: int(v.argmax()) for e, v in votes.items()}, classes)
+    member = np.eye(classes)[label]
+    return replace(known, others=place_words(texts, known, member.T @ table.reshape(len(words), -1) @ member))
+
+
+def place_words(texts: DataFrame, known: WordClasses, moves: np.ndarray) -> DataFrame:
+    """``word`` and its ``placed`` class for each word of ``texts`` that is not among the frequent ones.
+
+    ``moves[a, b]`` counts class ``b`` after class ``a``. A word adds to the
+    likelihood of a class in proportion to how often it stands before and after
+    each other class, so these counts, at most twice the classes for a word, are
+    all that its place depends on.
+    """
+    classes = known.count
+    smooth = moves + 0.5
+    after = np.log(smooth / smooth.sum(1, keepdims=True)).T
+    before = np.log(smooth / smooth.sum(0, keepdims=True))
+    gain = np.concatenate([after, before])
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                vocabulary: dict[bytes, int] = {END: 0}
+                numbers, lengths = _numbered(batch.column(0).slice(start, ROWS_AT_A_TIME).to_pylist(), vocabulary)
+                kind = np.fromiter(map(known.of, vocabulary), np.int64, len(vocabulary))
+                placed = np.fromiter((w in known.words for w in vocabulary), bool, len(vocabulary))
+                seen = kind[numbers]
+                # Every text ends with the end, so a word always has a next token.
+                keys = np.concatenate([numbers * 2 * classes + np.roll(seen, -1),
+                                       numbers * 2 * classes + classes + _previous(seen, lengths)])
+                keys, n = np.unique(keys[~np.tile(placed[numbers], 2)], return_counts=True)
+                word, side = np.divmod(keys, 2 * classes)
+                yield pa.RecordBatch.from_arrays([pa.array([*vocabulary], pa.binary()).take(pa.array(word)),
+                                                  pa.array(side, pa.int32()), pa.array(n, pa.int64())], names=["word", "side", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, sides, n = batch.columns
+            value = gain[sides.flatten().to_numpy()] * n.flatten().to_numpy()[:, None]
+            of = np.repeat(np.arange(len(word)), sides.value_lengths().to_numpy())
+            total = np.stack([np.bincount(of, value[:, c], len(word)) for c in range(classes)], axis=1)
+            total[np.arange(len(word)), np.fromiter(map(known.of, word.to_pylist()), np.int64, len(word))] += ENDING_PRIOR
+            total[:, 0] = -np.inf
+            yield pa.RecordBatch.from_arrays([word, pa.array(total.argmax(1), pa.int32())], names=["word", "placed"])
+
+    counted = texts.mapInArrow(beside, "word binary, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
+    pairs = counted.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("side", "n"))).alias("p"))
+    return stored(pairs.select("word", "p.side", "p.n").mapInArrow(choose, "word binary, placed int"), "word-classes")
 
 
 def _numbered(texts: list, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,25 +204,56 @@ def _previous(kind: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _block_words(blocks: DataFrame, classes: WordClasses) -> DataFrame:
-    """Each block's words with their class and count in training texts, and its class transitions (null word)."""
+    """Each block's words with the class their form suggests and their count in training texts."""
     def count(table: pa.Table) -> pa.Table:
         vocabulary: dict[bytes, int] = {}
         numbers, lengths = _numbered(table.column("text").to_pylist(), vocabulary)
         learnt = np.repeat(~table.column("held_out").to_numpy(), lengths)
-        kind = np.fromiter(map(classes.of, vocabulary), np.int64, len(vocabulary))
-        seen = kind[numbers]
-        moves = np.bincount((_previous(seen, lengths) * classes.count + seen)[learnt], minlength=classes.count**2)
-        used = np.flatnonzero(moves)
-        n = len(vocabulary) + len(used)
+        n = len(vocabulary)
         return pa.table({
             "block": pa.array(np.full(n, table.column("block")[0].as_py()), pa.int64()),
-            "word": pa.array([*vocabulary, *[None] * len(used)], pa.binary()),
-            "kind": pa.array(np.concatenate([kind, used]), pa.int32()),
-            "n": pa.array(np.concatenate([np.bincount(numbers[learnt], minlength=len(vocabulary)), moves[used]]), pa.int64())})
+            "word": pa.array([*vocabulary], pa.binary()),
+            "kind": pa.array(np.fromiter(map(classes.of, vocabulary), np.int64, n), pa.int32()),
+            "n": pa.array(np.bincount(numbers[learnt], minlength=n), pa.int64())})
 
     return blocks.groupBy("block").applyInArrow(count, "block long, word binary, kind int, n long")
 
 
+def _class_moves(blocks: DataFrame, known: DataFrame, classes: int, id_type: str) -> DataFrame:
+    """Each document's token counts, its words' summed weight, and its class transitions in order.
+
+    A transition is the class before times the number of classes plus the class itself.
+    """
+    def walk(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        vocabulary = {w: i for i, w in enumerate(answers.column("word").to_pylist())}
+        n, kind = answers.column("n").to_numpy(), answers.column("kind").to_numpy()
+        numbers, lengths = _numbered(texts.column("text").to_pylist(), vocabulary)
+        seen, ends = kind[numbers], np.cumsum(lengths)
+        moves = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                         pa.array(_previous(seen, lengths) * classes + seen, pa.int32()))
+        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": pa.array(lengths),
+                         "n_known": np.add.reduceat((n > 0)[numbers].astype(np.int64), ends - lengths),
+                         "weight": np.add.reduceat(np.log10(n + UNSEEN)[numbers], ends - lengths), "moves": moves})
+
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        walk, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, weight double, moves array<int>")
+
+
+def _count_moves(documents: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one in ``documents``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes**2, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=classes**2)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["move", "n"])
+
+    moves = np.zeros(classes**2)
+    for r in documents.select("moves").mapInArrow(count, "move int, n long").groupBy("move").agg(F.sum("n").alias("n")).collect():
+        moves[r["move"]] = r["n"]
+    return moves.reshape(classes, classes)
+
+
 def score_documents(docs: DataFrame, held_out, classes: WordClasses) -> DataFrame:
     """Log10 probability of every document under the word and the class model.
 
@@ -181,42 +269,41 @@ def score_documents(docs: DataFrame, held_out, classes: WordClasses) -> DataFram
     dealt = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 + total // BLOCK_BYTES))
     blocks = rows.select(dealt.alias("block"), "doc_id", "held_out", "text")
 
-    found = stored(_block_words(blocks, classes), "block-words")
+    # Tasks get the small tables only.
+    found, kind = _block_words(blocks, replace(classes, others=None)), F.col("kind")
+    if classes.others is not None:
+        found, kind = found.join(classes.others, "word", "left"), F.coalesce("placed", "kind")
     everywhere = Window.partitionBy("word")
-    known = stored(found.where("word is not null").select(
-        "block", "word", "kind", F.sum("n").over(everywhere).alias("n"),
+    known = stored(found.select(
+        "block", "word", kind.alias("kind"), F.sum("n").over(everywhere).alias("n"),
         (F.min("block").over(everywhere) == F.col("block")).alias("first")), "known-words")
-    size = known.where("first and n > 0").groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    moves = np.zeros(classes.count**2)
-    for r in found.where("word is null").groupBy("kind").agg(F.sum("n").alias("n")).collect():
-        moves[r["kind"]] = r["n"]
     of_class, words_of = np.zeros(classes.count), np.zeros(classes.count)
-    for r in size:
+    for r in known.where("first and n > 0").groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         of_class[r["kind"]], words_of[r["kind"]] = r["n"], r["words"]
     trained = int(of_class.sum())
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    walked = stored(_class_moves(blocks, known.select("block", "word", "kind", "n"), classes.count, id_type), "class-moves")
+    moves = _count_moves(walked.where("not held_out"), classes.count)
     share = (of_class + UNSEEN) / (of_class + UNSEEN).sum()
-    moves = moves.reshape(classes.count, -1)
     step = np.log10((moves + TRANSITION_PRIOR * share) / (moves.sum(1, keepdims=True) + TRANSITION_PRIOR))
-    in_class = np.log10(of_class + UNSEEN * (words_of + 1))
-    in_all = np.log10(trained + UNSEEN * (words_of.sum() + 1))
-    fields = {"doc_id": None, "held_out": None, "n_tokens": pa.int64(), "n_known": pa.int64(), "train_tokens": pa.int64(),
-              "base_score": pa.float64(), "score": pa.float64()}
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        vocabulary = {w: i for i, w in enumerate(answers.column("word").to_pylist())}
-        n, kind = answers.column("n").to_numpy(), answers.column("kind").to_numpy()
-        numbers, lengths = _numbered(texts.column("text").to_pylist(), vocabulary)
-        weight, seen = np.log10(n + UNSEEN)[numbers], kind[numbers]
-        first = np.cumsum(lengths) - lengths
-        by_class = step[_previous(seen, lengths), seen] + weight - in_class[seen]
-        values = [texts.column("doc_id"), texts.column("held_out"), lengths, np.add.reduceat((n > 0)[numbers].astype(np.int64), first),
-                  np.full(len(lengths), trained), np.add.reduceat(weight - in_all, first), np.add.reduceat(by_class, first)]
-        return pa.table({name: v if t is None else pa.array(v, t) for (name, t), v in zip(fields.items(), values)})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.groupBy("block").cogroup(known.select("block", "word", "kind", "n").groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+    # A token counts its class transition and its share of the class.
+    value = (step - np.log10(of_class + UNSEEN * (words_of + 1))).ravel()
+    in_all = float(np.log10(trained + UNSEEN * (words_of.sum() + 1)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            taken = batch.column(batch.num_columns - 1)
+            ends = np.cumsum(taken.value_lengths().to_numpy())
+            sums = np.add.reduceat(value[taken.flatten().to_numpy()], np.append(0, ends[:-1])) if len(ends) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums)], names=[*batch.schema.names[:-1], "by_class"])
+
+    fields = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, weight double"
+    return walked.mapInArrow(add_up, f"{fields}, by_class double").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
+        (F.col("weight") - F.col("n_tokens") * F.lit(in_all)).alias("base_score"),
+        (F.col("weight") + F.col("by_class")).alias("score"),
+        F.pow(F.lit(10.0), -(F.col("weight") + F.col("by_class")) / F.col("n_tokens")).alias("perplexity"))
 
 
 # One document in ten is kept out of training, to measure the model on.

@@ -22,6 +22,52 @@ def test_counts_and_held_out_likelihood(spark, small_dir, monkeypatch):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def plain_scores(docs, learnt, kind, classes):
+    """Log10 probability of each text by the class model, token by token."""
+    words, moves = Counter(), Counter()
+    for text in learnt:
+        seen = lm.tokens(text)
+        words.update(seen)
+        moves.update(zip([0, *[kind(w) for w in seen]], [kind(w) for w in seen]))
+    of_class, size = Counter(), Counter(map(kind, words))
+    for w, n in words.items():
+        of_class[kind(w)] += n
+    left = Counter()
+    for (a, _), n in moves.items():
+        left[a] += n
+    every = sum(of_class.values()) + 0.1 * classes
+    scores = []
+    for text in docs:
+        before, total = 0, 0.0
+        for w in lm.tokens(text):
+            c = kind(w)
+            step = (moves[before, c] + 5 * (of_class[c] + 0.1) / every) / (left[before] + 5)
+            total += math.log10(step * (words[w] + 0.1) / (of_class[c] + 0.1 * (size[c] + 1)))
+            before = c
+        scores.append(total)
+    return scores
+
+
+def test_scores_equal_a_plain_class_model(spark, monkeypatch):
+    """Every training word has a class of its own; only words that training never saw go by their ending."""
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 2_000)
+    nouns, verbs = [f"n{i}" for i in range(30)], [f"v{i}" for i in range(30)]
+    texts = [" ".join(f"{nouns[(i + 7 * j) % 30]} {verbs[(i + j) % 30]}" for j in range(1, 20)) for i in range(40)]
+    texts += [None, "", "Never Seen n1", texts[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = F.col("doc_id") >= 40
+    classes = lm.learn_classes(docs.where(~held_out), classes=3, frequent=45)
+    placed = {bytes(r["word"]): r["placed"] for r in classes.others.collect()}
+    assert set(placed) | set(classes.words) == {w.encode() for w in nouns + verbs} | {lm.END}
+    # Words that stand in the same places meet in one class.
+    label = classes.words | placed
+    assert len({label[w.encode()] for w in nouns}) == len({label[w.encode()] for w in verbs}) == 1 != len(set(label.values()))
+    rows = sorted(lm.score_documents(docs, held_out, classes).collect(), key=lambda r: r["doc_id"])
+    encoded = [(t or "").encode() for t in texts]
+    plain = plain_scores(encoded, encoded[:40], lambda w: placed.get(w, classes.of(w)), 3)
+    assert all(math.isclose(r["score"], p, rel_tol=1e-9) for r, p in zip(rows, plain, strict=True))
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((7, 7))
     pairs[1:4, 4:7] = pairs[4:7, 1:4] = 10
