@@ -154,36 +154,35 @@ def place_words(texts: DataFrame, known: WordClasses, moves: np.ndarray) -> Data
     after = np.log(smooth / smooth.sum(1, keepdims=True)).T
     before = np.log(smooth / smooth.sum(0, keepdims=True))
     gain = np.concatenate([after, before])
+    sides = [f"side_{i}" for i in range(2 * classes)]
 
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            for start in range(0, batch.num_rows, 4 * ROWS_AT_A_TIME):
                 vocabulary: dict[bytes, int] = {END: 0}
-                numbers, lengths = _numbered(batch.column(0).slice(start, ROWS_AT_A_TIME).to_pylist(), vocabulary)
+                numbers, lengths = _numbered(batch.column(0).slice(start, 4 * ROWS_AT_A_TIME).to_pylist(), vocabulary)
                 kind = np.fromiter(map(known.of, vocabulary), np.int64, len(vocabulary))
-                placed = np.fromiter((w in known.words for w in vocabulary), bool, len(vocabulary))
-                seen = kind[numbers]
+                rare = np.array([w not in known.words for w in vocabulary])
+                row, seen, chosen = np.cumsum(rare) - 1, kind[numbers], rare[numbers]
+                first = row[numbers[chosen]] * 2 * classes
                 # Every text ends with the end, so a word always has a next token.
-                keys = np.concatenate([numbers * 2 * classes + np.roll(seen, -1),
-                                       numbers * 2 * classes + classes + _previous(seen, lengths)])
-                keys, n = np.unique(keys[~np.tile(placed[numbers], 2)], return_counts=True)
-                word, side = np.divmod(keys, 2 * classes)
-                yield pa.RecordBatch.from_arrays([pa.array([*vocabulary], pa.binary()).take(pa.array(word)),
-                                                  pa.array(side, pa.int32()), pa.array(n, pa.int64())], names=["word", "side", "n"])
+                keys = np.concatenate([first + np.roll(seen, -1)[chosen], first + classes + _previous(seen, lengths)[chosen]])
+                counts = np.bincount(keys, minlength=rare.sum() * 2 * classes).reshape(-1, 2 * classes).T.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([*vocabulary], pa.binary()).filter(pa.array(rare)),
+                                                  *map(pa.array, counts)], names=["word", *sides])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, sides, n = batch.columns
-            value = gain[sides.flatten().to_numpy()] * n.flatten().to_numpy()[:, None]
-            of = np.repeat(np.arange(len(word)), sides.value_lengths().to_numpy())
-            total = np.stack([np.bincount(of, value[:, c], len(word)) for c in range(classes)], axis=1)
+            word, *counts = batch.columns
+            total = np.stack([c.to_numpy() for c in counts], axis=1) @ gain
             total[np.arange(len(word)), np.fromiter(map(known.of, word.to_pylist()), np.int64, len(word))] += ENDING_PRIOR
             total[:, 0] = -np.inf
             yield pa.RecordBatch.from_arrays([word, pa.array(total.argmax(1), pa.int32())], names=["word", "placed"])
 
-    counted = texts.mapInArrow(beside, "word binary, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
-    pairs = counted.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("side", "n"))).alias("p"))
-    return stored(pairs.select("word", "p.side", "p.n").mapInArrow(choose, "word binary, placed int"), "word-classes")
+    # One row a word, mostly zeros, takes far less room in the shuffle than a row for each word and neighbour.
+    counted = (texts.mapInArrow(beside, ", ".join(["word binary", *[f"{c} int" for c in sides]]))
+               .groupBy("word").agg(*[F.sum(c).alias(c) for c in sides]))
+    return stored(counted.mapInArrow(choose, "word binary, placed int"), "word-classes")
 
 
 def _numbered(texts: list, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
