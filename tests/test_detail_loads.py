@@ -56,3 +56,14 @@ def test_text_that_is_no_number_still_reads_as_missing(spark):
                                    "data string, load_ts timestamp_ntz, update_ts timestamp_ntz")
     row = detail.decode_deliveries(staged).first()
     assert (row["sum"], row.rate) == (Decimal("4.5"), None)
+
+
+def test_sale_lines_are_decoded_without_a_shuffle(spark):
+    at = dt.datetime(2024, 1, 1)
+    line = {"product_id": "p", "price": "2.50", "quantity": 1, "bonus_payment": 0, "bonus_grant": 0}
+    # Events made up for the test; the second holds a line whose price is no number.
+    values = [[line, line], [line, {**line, "price": "dear"}]]
+    events = [(i, at, "bonus_transaction", json.dumps({"order_id": "o", "product_payments": v})) for i, v in enumerate(values)]
+    lines = detail.sale_lines(spark.createDataFrame(events, BONUS_OUTBOX))
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert [(r.event_id, r.pos, r.price) for r in lines.collect()] == [(0, 0, Decimal("2.5")), (0, 1, Decimal("2.5"))]

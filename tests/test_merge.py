@@ -82,3 +82,27 @@ def test_changes_between_two_states(spark):
     row = count_changes(before, after, ["k"], ["a", "b"]).first()
     assert row.asDict() == {"inserted": 1, "updated": 1, "removed": 1, "unchanged": 2}
     assert count_changes(before, before, ["k", "a", "b"], []).first()["unchanged"] == 4
+
+
+def shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    rows = spark.range(1000).select(F.col("id").alias("key"), F.lit("text").alias("payload"))
+    numbered = assign_ids(rows, ["key"], start=5, buckets=7)
+    assert not shuffles(numbered)
+    assert [(r.key, r.id) for r in numbered.orderBy("key").collect()] == [(i, i + 6) for i in range(1000)]
+
+
+def test_landed_documents_are_shuffled_once(spark):
+    at = dt.datetime(2024, 1, 1)
+    docs = spark.createDataFrame([("b", "x", at, ("1",)), ("a", "y", at, ("2",)), (None, "z", at, ("3",))],
+                                 "object_id string, object_value string, update_ts timestamp_ntz, object_doc struct<n:string>")
+    first = land_documents(None, docs)
+    assert len(shuffles(first)) == 1
+    stored = {(r.object_id, r.id) for r in first.collect()}
+    assert stored == {(None, 1), ("a", 2), ("b", 3)}
+    again = land_documents(first, docs.union(docs.select(F.lit("0"), "object_value", "update_ts", "object_doc").limit(1)))
+    assert {(r.object_id, r.id) for r in again.collect()} == stored | {("0", 4)}
