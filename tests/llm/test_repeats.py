@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tallyline.llm import repeats
@@ -49,3 +50,14 @@ def test_odd_rows(odd_docs, no_docs):
     # Documents 6 repeat each other; 9 and 10 repeat themselves.
     assert removed == sorted((d, sizes[d]) for d in ("6", "6", "9", "10") + (("1", "5") if sizes["1"] >= 400 else ()))
     assert repeats.without_repeats(no_docs).count() == 0
+
+
+def test_entries_are_compared_a_few_triggers_at_a_time():
+    """A task holds about a batch of entries, not its whole partition, and never parts those of one trigger."""
+    triggers = [-5, -5, 1, 1, 1, 1, 1, 2, 3, 3, 4, 4, 7]
+    for size in range(1, len(triggers) + 1):
+        batches = [pa.record_batch({"trigger": triggers[i:i + size]}) for i in range(0, len(triggers), size)]
+        found = [t.column("trigger").to_pylist() for t in repeats._whole_triggers(iter(batches)) if len(t)]
+        assert sum(found, []) == triggers
+        assert sum(len(set(f)) for f in found) == len(set(triggers))
+        assert max(map(len, found)) <= size + 5
