@@ -34,6 +34,8 @@ UNSEEN = 0.1
 # Weight of a class's overall share against the transitions counted.
 TRANSITION_PRIOR = 5.0
 BLOCK_BYTES = 32 << 20
+# Words whose neighbour counts are laid out at once.
+WORDS_AT_A_TIME = 4096
 # What the class of its ending counts for when a word is placed, in units of log-likelihood.
 ENDING_PRIOR = 6.0
 
@@ -167,9 +169,15 @@ def place_words(texts: DataFrame, known: WordClasses, moves: np.ndarray) -> Data
                 first = row[numbers[chosen]] * 2 * classes
                 # Every text ends with the end, so a word always has a next token.
                 keys = np.concatenate([first + np.roll(seen, -1)[chosen], first + classes + _previous(seen, lengths)[chosen]])
-                counts = np.bincount(keys, minlength=rare.sum() * 2 * classes).reshape(-1, 2 * classes).T.astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([*vocabulary], pa.binary()).filter(pa.array(rare)),
-                                                  *map(pa.array, counts)], names=["word", *sides])
+                word, side = np.divmod(np.sort(keys), 2 * classes)
+                names = pa.array([*vocabulary], pa.binary()).filter(pa.array(rare))
+                # The table of words and sides is mostly zeros, so it is laid out for a few words at a time.
+                for top in range(0, len(names), WORDS_AT_A_TIME):
+                    some = slice(*np.searchsorted(word, [top, top + WORDS_AT_A_TIME]))
+                    n = min(WORDS_AT_A_TIME, len(names) - top)
+                    counts = np.bincount(side[some] * n + word[some] - top, minlength=2 * classes * n).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([names.slice(top, n), *map(pa.array, counts.reshape(-1, n))],
+                                                     names=["word", *sides])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

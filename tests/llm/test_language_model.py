@@ -82,3 +82,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and {r["n_tokens"] for r in rows if r["doc_id"] in (2, 3, 4)} == {1}
     assert all(r["score"] < 0 and r["perplexity"] > 1 for r in rows)
     assert lm.score_documents(no_docs, F.lit(False), lm.learn_classes(no_docs)).count() == 0
+
+
+def test_neighbour_counts_do_not_depend_on_how_many_words_are_laid_out_at_once(spark, monkeypatch):
+    docs = spark.range(60).selectExpr("id as doc_id", "concat_ws(' ', 'a', 'w' || id % 23, 'b', 'v' || id % 17, id) as text")
+    found = []
+    for words in (4096, 3):
+        monkeypatch.setattr(lm, "WORDS_AT_A_TIME", words)
+        found.append(sorted(lm.learn_classes(docs, classes=4, frequent=5).others.collect()))
+    assert found[0] == found[1] and len(found[0]) == 23 + 17 + 60 + 2 - 5
