@@ -49,3 +49,11 @@ def test_restarts_go_on_where_the_last_run_ended(spark):
     assert {p.name for p in Path(requests).iterdir()} == {"0-50", "50-20", "70-30", "100-50", "150-22"}
     assert wh.read("stg", "couriers").count() == 100
     assert {r.reason for r in wh.read("quarantine", "payloads").collect()} == {"invalid_json", "not_object"}
+
+
+def test_landed_records_are_parsed_once(spark):
+    """The page log is made of the decoded values as stored, not of the bodies again."""
+    records = [json.dumps({"_id": f"c{i}", "name": "Courier made up for the test"}) for i in range(60)]
+    log = jobs.api_stream_ingest(spark, {"couriers": lambda offset, limit: records[offset:offset + limit]})
+    assert "body#" not in log._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r)[1:] for r in log.collect()) == [(0, 50, 0, 50), (50, 10, 0, 10)]
