@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tallyline.sources.paged_api import last_loaded_offset, paged_api_scan
+from tallyline.sources.paged_api import last_loaded_offset, paged_api_scan, paged_source
 
 # Courier records made up for the test.
 RECORDS = [json.dumps({"_id": f"c{i:03d}", "name": f"Courier {i:03d}"}) for i in range(120)]
@@ -74,3 +74,20 @@ def test_load_runs_log_what_was_new(spark):
     assert [tuple(r)[2:] for r in log] == [(61, 2, 100, 1, 60, 0), (4, 1, 50, 1, 1, 1)]
     assert wh.read("stg", "deliveries").count() == 61
     assert {r.reason for r in wh.read("quarantine", "payloads").collect()} == {"invalid_json", "bad_number"}
+
+
+def test_a_partition_requests_neighbouring_pages():
+    pages, partitions, block = 20_000, 8, 100
+    requested = []
+    for i in range(partitions):
+        def fetch(offset: int, limit: int) -> list[str]:
+            requested.append((i, offset))
+            return ["{}"] if offset < pages else []
+        source = paged_source(fetch, page_size=1, partitions=partitions)
+        reader = source({}).reader(None)
+        for _ in reader.read(reader.partitions()[i]):
+            pass
+    served = [offset for _, offset in requested if offset < pages]
+    assert sorted(served) == list(range(pages))
+    assert len(requested) == pages + partitions
+    assert len({(i, offset // block) for i, offset in requested}) < 3 * pages // block
