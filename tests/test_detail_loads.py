@@ -67,3 +67,12 @@ def test_sale_lines_are_decoded_without_a_shuffle(spark):
     lines = detail.sale_lines(spark.createDataFrame(events, BONUS_OUTBOX))
     assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
     assert [(r.event_id, r.pos, r.price) for r in lines.collect()] == [(0, 0, Decimal("2.5")), (0, 1, Decimal("2.5"))]
+
+
+def test_menu_of_versions_of_the_same_time_is_that_of_the_greatest_text(spark):
+    at = dt.datetime(2024, 1, 1)
+    menus = [("r1", name, [("p1", product, Decimal("1.00"), None)], at) for name, product in
+             (("B", "from b"), ("C", "from c"), ("A", "from a"))]
+    # The text begins with the document's id and its menu.
+    found = detail.menu_items(spark.createDataFrame(menus, RESTAURANT_DOCS)).collect()
+    assert [(r.product_id, r.product_name, r.active_from) for r in found] == [("p1", "from c", at)]

@@ -62,3 +62,15 @@ def test_cursor_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(update_ts), GreaterThan(update_ts" in text
     fees = SourceTables(spark, small_dir).delivery_feed().select("body")
     assert "ReadSchema: struct<body:string>" in plan_text(fees)
+
+
+def test_documents_move_before_their_text_is_written(spark, small_dir):
+    text = plan_text(staging.latest_documents(SourceTables(spark, small_dir).order_docs(), ORDER_DOCS))
+    assert [line for line in text.splitlines() if "Exchange" in line and "hashpartitioning(_id" in line]
+    assert text.count("Exchange") == 1
+
+
+def test_menu_items_do_not_carry_the_text_of_their_version(spark, small_dir):
+    text = plan_text(detail.menu_items(SourceTables(spark, small_dir).restaurant_docs()))
+    grouped = [line for line in text.splitlines() if "Aggregate(" in line]
+    assert grouped and not [line for line in grouped if "object_value" in line]
